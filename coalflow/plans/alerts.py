@@ -22,6 +22,16 @@ from coalflow.operators.topk import ranked
 ALERT_COLUMNS = ("rule", "entity_type", "entity_id", "timestamp", "value", "severity", "message")
 
 
+def _text(*parts) -> Column:
+    """A readable message: literal text and values, numbers written as plain decimal text."""
+    return F.concat(*[F.lit(p) if isinstance(p, str) else p.cast("string") for p in parts])
+
+
+def _whole_minutes() -> Column:
+    """Whole minutes of a run, for messages."""
+    return F.floor((F.unix_micros("run_end") - F.unix_micros("run_start")) / F.lit(60_000_000)).cast("long")
+
+
 def _alerts(df: DataFrame, rule: str, entity_type: str, entity_id: str, value: Column, severity: Column,
             message: Column, timestamp: str = "timestamp") -> DataFrame:
     return df.select(
@@ -40,13 +50,13 @@ def low_level_alerts(stockpile: DataFrame) -> DataFrame:
     lv = F.col("level_percentage")
     rows = stockpile.where(lv < 50)
     sev = F.when(lv < 30, "CRITICAL").otherwise("WARNING")
-    msg = F.format_string("Stockpile %s level is %.1f%%", F.col("stockpile_id"), lv)
+    msg = _text("Stockpile ", F.col("stockpile_id"), " level is ", lv, "%")
     return _alerts(rows, "LOW_LEVEL", "stockpile", "stockpile_id", lv, sev, msg)
 
 
 def overfill_alerts(stockpile: DataFrame) -> DataFrame:
     lv = F.col("level_percentage")
-    msg = F.format_string("Stockpile %s is overfilled at %.1f%%", F.col("stockpile_id"), lv)
+    msg = _text("Stockpile ", F.col("stockpile_id"), " is overfilled at ", lv, "%")
     return _alerts(stockpile.where(lv > 90), "OVERFILL", "stockpile", "stockpile_id", lv, F.lit("CRITICAL"), msg)
 
 
@@ -54,7 +64,7 @@ def temperature_alerts(stockpile: DataFrame) -> DataFrame:
     """Temperature above 50 °C: CRITICAL above 60, else WARNING."""
     t = F.col("temperature_celsius")
     sev = F.when(t > 60, "CRITICAL").otherwise("WARNING")
-    msg = F.format_string("Stockpile %s temperature is %.1f C", F.col("stockpile_id"), t)
+    msg = _text("Stockpile ", F.col("stockpile_id"), " temperature is ", t, " C")
     return _alerts(stockpile.where(t > 50), "HIGH_TEMPERATURE", "stockpile", "stockpile_id", t, sev, msg)
 
 
@@ -62,7 +72,7 @@ def slow_loading_alerts(barge: DataFrame, limit: float = 700.0) -> DataFrame:
     """Loading readings below ``limit`` t/h; rows not loading have a zero rate by design and are excluded."""
     rate = F.col("loading_rate_tph")
     rows = barge.where((F.col("status") == "loading") & (rate < limit))
-    msg = F.format_string("Barge %s is loading at %.0f t/h", F.col("barge_id"), rate)
+    msg = _text("Barge ", F.col("barge_id"), " is loading at ", rate, " t/h")
     return _alerts(rows, "SLOW_LOADING", "barge", "barge_id", rate, F.lit("WARNING"), msg)
 
 
@@ -95,7 +105,7 @@ def alert_rate_drop(barge: DataFrame, as_of: datetime | str, drop: float = 0.4)
     # Compared exactly: (prev - rate) >= drop * prev.
     fired = seq.where(eligible & ((exact(prev_rate) - exact(rate)) >= F.lit(drop).cast("decimal(10,4)") * exact(prev_rate)))
     fraction = (prev_rate - rate) / prev_rate
-    msg = F.format_string("Barge %s loading rate fell from %.0f to %.0f t/h", F.col("barge_id"), prev_rate, rate)
+    msg = _text("Barge ", F.col("barge_id"), " loading rate fell from ", prev_rate, " to ", rate, " t/h")
     return _alerts(fired, "RATE_DROP", "barge", "barge_id", fraction, F.lit("WARNING"), msg)
 
 
@@ -113,7 +123,7 @@ def alert_idle_truck(hauling: DataFrame, as_of: datetime | str, minutes: float =
     runs = state_runs(hauling, "truck_id", "status", as_of)
     length = F.unix_micros("run_end") - F.unix_micros("run_start")
     keep = (F.col("status") == "idle") & (length > F.lit(int(minutes * 60_000_000)))
-    msg = F.format_string("Truck %s idle for %.0f minutes", F.col("truck_id"), F.col("minutes"))
+    msg = _text("Truck ", F.col("truck_id"), " idle for ", _whole_minutes(), " minutes")
     return _duration_alerts(runs, "truck_id", "IDLE_TRUCK", "truck", F.col("minutes"), keep, open_only, msg)
 
 
@@ -124,8 +134,8 @@ def alert_stuck_sensor(stockpile: DataFrame, as_of: datetime | str, hours: float
     length = F.unix_micros("run_end") - F.unix_micros("run_start")
     keep = F.col("level_percentage").isNotNull() & (length > F.lit(int(hours * 3_600_000_000)))
     h = hours_between("run_start", "run_end")
-    msg = F.format_string("Stockpile %s level stuck at %.1f%% for %.1f hours", F.col("stockpile_id"),
-                          F.col("level_percentage"), h)
+    msg = _text("Stockpile ", F.col("stockpile_id"), " level stuck at ", F.col("level_percentage"), "% for ",
+                _whole_minutes(), " minutes")
     return _duration_alerts(runs, "stockpile_id", "STUCK_SENSOR", "stockpile", h, keep, open_only, msg)
 
 
@@ -136,7 +146,7 @@ def alert_barge_wait(barge: DataFrame, as_of: datetime | str, hours: float = 4,
     length = F.unix_micros("run_end") - F.unix_micros("run_start")
     keep = (F.col("status") == "waiting") & (length > F.lit(int(hours * 3_600_000_000)))
     h = hours_between("run_start", "run_end")
-    msg = F.format_string("Barge %s waiting for %.1f hours", F.col("barge_id"), h)
+    msg = _text("Barge ", F.col("barge_id"), " waiting for ", _whole_minutes(), " minutes")
     return _duration_alerts(runs, "barge_id", "BARGE_WAIT", "barge", h, keep, open_only, msg)
 
 
@@ -157,8 +167,8 @@ def starved_barge_alerts(latest_stock: DataFrame, latest_barge: DataFrame, dim_s
     waiting = latest_barge.where(F.col("status") == "waiting").select("barge_id", "jetty_id")
     pairs = low.join(F.broadcast(feeding_jetties(dim_stockpile, dim_jetty)), on="stockpile_id", how="inner")
     fired = pairs.join(waiting, on="jetty_id", how="inner")
-    msg = F.format_string("Stockpile %s at %.1f%% while barge %s waits at %s", F.col("stockpile_id"),
-                          F.col("level_percentage"), F.col("barge_id"), F.col("jetty_id"))
+    msg = _text("Stockpile ", F.col("stockpile_id"), " at ", F.col("level_percentage"), "% while barge ",
+                F.col("barge_id"), " waits at ", F.col("jetty_id"))
     return fired.select(
         F.lit("STARVED_BARGE").alias("rule"), F.lit("stockpile").alias("entity_type"),
         F.col("stockpile_id").alias("entity_id"), "barge_id", "timestamp",

@@ -75,7 +75,7 @@ def hauling_measures(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         total_tonnage.alias("total_tonnage"),
         total_trips.alias("total_trips"),
         safe_divide(total_tonnage, total_trips, 0.0).alias("avg_payload_per_trip"),
-        F.when(F.col("_cyc_n") > 0, (F.col("_cyc_sum") / F.col("_cyc_n")).cast("double")).alias("avg_cycle_time"),
+        F.when(F.col("_cyc_n") > 0, F.col("_cyc_sum").cast("double") / F.col("_cyc_n")).alias("avg_cycle_time"),
         (total_tonnage / F.lit(DAILY_TARGET_TON)).alias("tonnage_vs_target"),
         active.alias("active_trucks"),
         _null_if_zero(F.col("_idle_n")).alias("idle_trucks"),
@@ -117,10 +117,10 @@ def stockpile_measures(fact: DataFrame, dim_stockpile: DataFrame, by: Sequence[s
     return agg.select(
         *by,
         safe_divide(F.col("_tons").cast("double"), F.col("_capacity").cast("double"), None).alias("stockpile_utilization"),
-        F.when(F.col("_temp_n") > 0, (F.col("_temp_sum") / F.col("_temp_n")).cast("double")).alias("avg_temperature"),
+        F.when(F.col("_temp_n") > 0, F.col("_temp_sum").cast("double") / F.col("_temp_n")).alias("avg_temperature"),
         _null_if_zero(F.col("_critical")).alias("critical_stockpiles"),
         F.col("_current").cast("double").alias("current_level"),
-        F.when(F.col("_lvl_n") > 0, (F.col("_lvl_sum") / F.col("_lvl_n")).cast("double")).alias("avg_level"),
+        F.when(F.col("_lvl_n") > 0, F.col("_lvl_sum").cast("double") / F.col("_lvl_n")).alias("avg_level"),
     )
 
 
@@ -159,10 +159,10 @@ def shipping_measures(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return agg.select(
         *by,
         safe_divide(F.col("_loaded").cast("double"), F.col("_target").cast("double"), 0.0).alias("loading_efficiency"),
-        F.when(F.col("_rate_n") > 0, (F.col("_rate_sum") / F.col("_rate_n")).cast("double")).alias("avg_loading_rate"),
+        F.when(F.col("_rate_n") > 0, F.col("_rate_sum").cast("double") / F.col("_rate_n")).alias("avg_loading_rate"),
         _null_if_zero(F.col("_completed")).alias("barges_completed"),
         F.when(F.col("_done_rows") > 0, F.col("_shipped").cast("double")).alias("total_shipped"),
-        F.when(F.col("_wait_n") > 0, (F.col("_wait_sum") / F.col("_wait_n")).cast("double")).alias("avg_barge_wait"),
+        F.when(F.col("_wait_n") > 0, F.col("_wait_sum").cast("double") / F.col("_wait_n")).alias("avg_barge_wait"),
     )
 
 

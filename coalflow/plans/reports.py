@@ -51,7 +51,7 @@ def report_route_category(hauling: DataFrame, dim_route: DataFrame) -> DataFrame
         "route_category",
         F.col("_tons").cast("double").alias("total_tonnage"),
         F.when(F.col("_all") == 0, F.lit(None).cast("double"))
-        .otherwise((F.col("_tons") / F.col("_all")).cast("double")).alias("share"),
+        .otherwise(F.col("_tons").cast("double") / F.col("_all").cast("double")).alias("share"),
     )
 
 
@@ -162,7 +162,7 @@ def report_rate_trend(fact: DataFrame, dim_jetty: DataFrame) -> DataFrame:
     out = named.groupBy("date_key", "jetty_name").agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"))
     return out.select(
         "date_key", "jetty_name",
-        F.when(F.col("_n") > 0, (F.col("_sum") / F.col("_n")).cast("double")).alias("avg_loading_rate"),
+        F.when(F.col("_n") > 0, F.col("_sum").cast("double") / F.col("_n")).alias("avg_loading_rate"),
         F.lit(RATE_TARGET_TPH).alias("target_rate"),
     )
 
