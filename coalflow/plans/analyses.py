@@ -201,7 +201,7 @@ def distance_cycle_correlation(trips_with_cycles: DataFrame, dim_route: DataFram
     routes = dim_route.select("route_id", "route_name", "distance_km").join(
         per_route.withColumnRenamed("route", "route_name"), on="route_name", how="left"
     ).select("route_id", "route_name", "distance_km",
-             F.col("_sum").cast("double") / F.col("_n").alias("avg_cycle_time"))
+             (F.col("_sum").cast("double") / F.col("_n")).alias("avg_cycle_time"))
     x, y = F.col("distance_km"), F.col("avg_cycle_time")
     have = routes.where(y.isNotNull())
     stats = have.agg(
