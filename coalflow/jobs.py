@@ -23,6 +23,12 @@ from coalflow.session import run_dir, use_utc
 from coalflow.sources import lake as lake_ops
 from coalflow.sources import telemetry
 from coalflow.sources.tables import EVENT_TABLES, Lake
+from coalflow.streaming import alerts as alert_stream
+from coalflow.streaming import dashboard as dashboard_stream
+from coalflow.streaming import ingest as ingest_stream
+from coalflow.streaming import mirror as mirror_stream
+from coalflow.streaming import state as state_stream
+from coalflow.streaming import trend as trend_stream
 
 REPLAY_AS_OF = datetime(2025, 6, 14, 18, 0, tzinfo=timezone.utc)
 RETENTION_AS_OF = datetime(2025, 6, 15, 0, 0, tzinfo=timezone.utc)
@@ -578,3 +584,70 @@ def apply_retention(spark: SparkSession, root: str) -> DataFrame:
     kept, _removed = lake_ops.apply_retention({t: lake.table(t) for t in EVENT_TABLES}, run_dir(spark, "retention"),
                                               RETENTION_AS_OF)
     return kept
+
+
+# ---- streams ----
+# Each stream job drains what has landed (``availableNow``) into a fresh folder, then returns the result
+# read back.  Live deployments start the same queries with a processing-time trigger.
+
+DRAIN = {"availableNow": True}
+STREAM_AS_OF = datetime(2025, 6, 15, 0, 0, tzinfo=timezone.utc)
+
+
+def ingest_telemetry_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "ingest_stream")
+    query = ingest_stream.start_ingest(open_lake(spark, root).stream("telemetry_messages"), f"{out}/tables",
+                                       f"{out}/checkpoint", trigger=DRAIN)
+    query.awaitTermination()
+    return ingest_stream.landed_messages(spark, f"{out}/tables")
+
+
+def maintain_current_state(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "current_state")
+    lake = open_lake(spark, root)
+    query = state_stream.start_current_state(
+        lake.stream("hauling_events"), lake.stream("stockpile_events"), lake.stream("barge_loading_events"),
+        f"{out}/current_state", f"{out}/checkpoint", trigger=DRAIN)
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/current_state")
+
+
+def mirror_events_to_lake(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "mirror")
+    lake = open_lake(spark, root)
+    paths = {}
+    for table in EVENT_TABLES:
+        paths[table] = f"{out}/lake/{table}"
+        mirror_stream.start_mirror(lake.stream(table), paths[table], f"{out}/checkpoint/{table}",
+                                   trigger=DRAIN).awaitTermination()
+    return mirror_stream.mirror_counts(spark, paths)
+
+
+def stream_trend(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "trend")
+    query = trend_stream.start_trend(open_lake(spark, root).stream("hauling_events"), STREAM_AS_OF, f"{out}/trend",
+                                     f"{out}/checkpoint", trigger=DRAIN)
+    query.awaitTermination()
+    return trend_stream.published_trend(spark, f"{out}/trend")
+
+
+def stream_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "rule_alerts")
+    query = alert_stream.start_rule_alerts(open_lake(spark, root).stream("stockpile_events"), RULES_SINCE,
+                                           f"{out}/alerts", f"{out}/checkpoint", trigger=DRAIN)
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/alerts")
+
+
+def stream_duration_alerts(spark: SparkSession, root: str) -> DataFrame:
+    out = run_dir(spark, "duration_alerts")
+    lake = open_lake(spark, root)
+    readings = alert_stream.duration_readings(lake.stream("hauling_events"), lake.stream("stockpile_events"),
+                                              lake.stream("barge_loading_events"))
+    query = alert_stream.start_duration_alerts(readings, f"{out}/alerts", f"{out}/checkpoint", trigger=DRAIN)
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/alerts")
+
+
+def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard_stream.refresh_dashboard(open_lake(spark, root), REPLAY_AS_OF)

@@ -92,6 +92,19 @@ class Lake:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(self.path(name))
 
+    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The table as a streaming DataFrame: files added to it later arrive as new micro-batches.
+
+        A table stored as one file per name is watched through its folder with a file-name filter; a table
+        stored as a folder (``suffix=""``) is watched directly.
+        """
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if self.suffix:
+            return reader.option("pathGlobFilter", f"{name}{self.suffix}").parquet(self.root)
+        return reader.parquet(self.path(name))
+
     @property
     def hauling(self) -> DataFrame:
         return self.table("hauling_events")
