@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coalflow.operators.parallel import spread_if_narrow
 from coalflow.operators.runs import barge_loads as _barge_loads
 from coalflow.operators.runs import reading_change as _reading_change
 from coalflow.operators.runs import state_runs
@@ -567,9 +568,9 @@ def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def ingest_telemetry_batch(spark: SparkSession, root: str) -> DataFrame:
     """Lands good messages in the three event tables, quarantines bad ones, and returns per-message validity."""
     out = run_dir(spark, "ingest")
-    parsed = telemetry.parse_messages(open_lake(spark, root).messages)
+    parsed = telemetry.parse_messages(spread_if_narrow(open_lake(spark, root).messages))
     telemetry.land_messages(parsed, out)
-    return telemetry.message_validity(parsed)
+    return spark.read.parquet(f"{out}/{telemetry.VALIDITY}")
 
 
 def export_events_json(spark: SparkSession, root: str) -> DataFrame:

@@ -64,6 +64,33 @@ def state_runs(
     )
 
 
+def open_runs(df: DataFrame, key: str, value: str, as_of: datetime | str, ts: str = "timestamp") -> DataFrame:
+    """The run still open at ``as_of`` for each key: same columns as :func:`state_runs`, ``is_open`` true.
+
+    Only aggregations are needed, no per-key sort: per (key, value) the last row position; the key's
+    latest value is the one holding the last position, and the open run is every row after the last
+    position of any other value (null counts as a value).  Each step pre-aggregates before its shuffle.
+    """
+    rows = upto(df, as_of, ts)
+    order = row_order(rows, key, ts)
+    pos = F.struct(*[F.col(c) for c in order])
+    per_value = rows.groupBy(key, value).agg(F.max(pos).alias("_p"))
+    latest = per_value.groupBy(key).agg(F.max(F.struct(F.col("_p"), F.col(value).alias("_v"))).alias("_last"))
+    latest = latest.select(key, F.col("_last._v").alias("_open_value"))
+    # The break is the last position of any value other than the latest one (none: the run is all rows).
+    breaks = (
+        per_value.join(latest, on=key, how="inner")
+        .groupBy(key, "_open_value")
+        .agg(F.max(F.when(~F.col(value).eqNullSafe(F.col("_open_value")), F.col("_p"))).alias("_break"))
+    )
+    tail = rows.join(breaks, on=key, how="inner").where(F.col("_break").isNull() | (pos > F.col("_break")))
+    runs = tail.groupBy(key).agg(
+        F.first("_open_value").alias(value), F.min(ts).alias("run_start"), F.count(F.lit(1)).alias("readings"))
+    end = ts_lit(instant(as_of))
+    return runs.select(key, value, "run_start", end.alias("run_end"), minutes_between("run_start", end).alias("minutes"),
+                       "readings", F.lit(True).alias("is_open"))
+
+
 def barge_loads(barge: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """One row per barge visit (load).
 

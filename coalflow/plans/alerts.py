@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coalflow.functions.clock import DAY, instant, lookback, upto
 from coalflow.functions.columns import exact, hours_between
 from coalflow.operators.latest import latest_per_key
-from coalflow.operators.runs import row_order, state_runs
+from coalflow.operators.runs import open_runs, row_order, state_runs
 from coalflow.operators.sequence import ordered_neighbors
 from coalflow.operators.topk import ranked
 
@@ -120,7 +120,7 @@ def _duration_alerts(runs: DataFrame, key: str, rule: str, entity_type: str, val
 def alert_idle_truck(hauling: DataFrame, as_of: datetime | str, minutes: float = 30, open_only: bool = False
                      ) -> DataFrame:
     """Idle runs (status exactly 'idle') longer than ``minutes``; value is the run's minutes."""
-    runs = state_runs(hauling, "truck_id", "status", as_of)
+    runs = (open_runs if open_only else state_runs)(hauling, "truck_id", "status", as_of)
     length = F.unix_micros("run_end") - F.unix_micros("run_start")
     keep = (F.col("status") == "idle") & (length > F.lit(int(minutes * 60_000_000)))
     msg = _text("Truck ", F.col("truck_id"), " idle for ", _whole_minutes(), " minutes")
@@ -130,7 +130,7 @@ def alert_idle_truck(hauling: DataFrame, as_of: datetime | str, minutes: float =
 def alert_stuck_sensor(stockpile: DataFrame, as_of: datetime | str, hours: float = 6, open_only: bool = False
                        ) -> DataFrame:
     """Runs of an exactly unchanged, non-null level longer than ``hours``; value is the run's hours."""
-    runs = state_runs(stockpile, "stockpile_id", "level_percentage", as_of)
+    runs = (open_runs if open_only else state_runs)(stockpile, "stockpile_id", "level_percentage", as_of)
     length = F.unix_micros("run_end") - F.unix_micros("run_start")
     keep = F.col("level_percentage").isNotNull() & (length > F.lit(int(hours * 3_600_000_000)))
     h = hours_between("run_start", "run_end")
@@ -142,7 +142,7 @@ def alert_stuck_sensor(stockpile: DataFrame, as_of: datetime | str, hours: float
 def alert_barge_wait(barge: DataFrame, as_of: datetime | str, hours: float = 4, open_only: bool = False
                      ) -> DataFrame:
     """Waiting runs (status exactly 'waiting') longer than ``hours``; value is the run's hours."""
-    runs = state_runs(barge, "barge_id", "status", as_of)
+    runs = (open_runs if open_only else state_runs)(barge, "barge_id", "status", as_of)
     length = F.unix_micros("run_end") - F.unix_micros("run_start")
     keep = (F.col("status") == "waiting") & (length > F.lit(int(hours * 3_600_000_000)))
     h = hours_between("run_start", "run_end")

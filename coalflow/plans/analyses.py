@@ -38,7 +38,7 @@ from coalflow.functions.columns import (
 from coalflow.operators.asof import as_of_lookup
 from coalflow.operators.joins import lookup, small
 from coalflow.operators.latest import latest_per_key
-from coalflow.operators.runs import row_order, state_runs
+from coalflow.operators.runs import open_runs, row_order
 from coalflow.operators.sequence import ordered_neighbors
 from coalflow.operators.topk import ranked
 from coalflow.plans.alerts import feeding_jetties
@@ -409,7 +409,7 @@ def stockpile_status(stockpile: DataFrame, dim_stockpile: DataFrame, as_of: date
 
 def longest_waiting_barge(barge: DataFrame, as_of: datetime | str) -> DataFrame:
     """The barge whose open waiting run started earliest; none when no barge is waiting."""
-    runs = state_runs(barge, "barge_id", "status", as_of)
+    runs = open_runs(barge, "barge_id", "status", as_of)
     waiting = runs.where(F.col("is_open") & (F.col("status") == "waiting"))
     out = waiting.select("barge_id", F.col("run_start").alias("wait_start"),
                          hours_between("run_start", ts_lit(instant(as_of))).alias("wait_hours"))

@@ -7,12 +7,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from coalflow.session import CHECKPOINT_KEY, local_session
 
 
+# Collected timestamps are naive datetimes in the process's zone; make that zone UTC, like the events.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores="*", shuffle_partitions=8, app="coalflow-tests")
