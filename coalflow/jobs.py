@@ -652,3 +652,39 @@ def stream_duration_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return dashboard_stream.refresh_dashboard(open_lake(spark, root), REPLAY_AS_OF)
+
+
+# ---- further questions of the operations team ----
+
+def asset_counts(spark: SparkSession, root: str) -> DataFrame:
+    lake = open_lake(spark, root)
+    return explore.asset_counts(lake.dim_truck, lake.dim_stockpile, lake.dim_barge, lake.dim_jetty, lake.dim_route)
+
+
+def idle_trucks_now(spark: SparkSession, root: str) -> DataFrame:
+    return explore.entities_in_status(open_lake(spark, root).hauling, "truck_id", "idle", REPLAY_AS_OF)
+
+
+def waiting_barges_now(spark: SparkSession, root: str) -> DataFrame:
+    return explore.entities_in_status(open_lake(spark, root).barge, "barge_id", "waiting", REPLAY_AS_OF)
+
+
+def hottest_stockpile(spark: SparkSession, root: str) -> DataFrame:
+    return explore.top_stockpile(open_lake(spark, root).stockpile, REPLAY_AS_OF, "temperature_celsius")
+
+
+def fullest_stockpile(spark: SparkSession, root: str) -> DataFrame:
+    return explore.top_stockpile(open_lake(spark, root).stockpile, REPLAY_AS_OF, "level_percentage")
+
+
+def recent_hauling_events(spark: SparkSession, root: str) -> DataFrame:
+    return explore.recent_events(open_lake(spark, root).hauling, REPLAY_AS_OF)
+
+
+def tonnage_estimate_check(spark: SparkSession, root: str) -> DataFrame:
+    return explore.tonnage_estimate_check(open_lake(spark, root).stockpile)
+
+
+def barge_progress_named(spark: SparkSession, root: str) -> DataFrame:
+    lake = open_lake(spark, root)
+    return analyses.barge_progress_named(lake.barge, lake.dim_barge, lake.dim_jetty, REPLAY_AS_OF)

@@ -42,7 +42,7 @@ from coalflow.operators.runs import open_runs, row_order
 from coalflow.operators.sequence import ordered_neighbors
 from coalflow.operators.topk import ranked
 from coalflow.plans.alerts import feeding_jetties
-from coalflow.plans.dashboard import is_trip
+from coalflow.plans.dashboard import is_trip, tile_barge_status
 from coalflow.plans.measures import DAILY_TARGET_TON, hauling_measures
 
 NEW_JETTY_TPH = 1000.0
@@ -547,3 +547,11 @@ def stock_at_barge_readings(barge: DataFrame, stockpile: DataFrame, dim_jetty: D
 def fleet_performance(fact: DataFrame, first_date: date | None = None, last_date: date | None = None) -> DataFrame:
     m = hauling_measures(date_range_keys(fact, first_date, last_date))
     return m.select("active_trucks", "idle_trucks", "truck_utilization", "avg_cycle_time")
+
+
+def barge_progress_named(barge: DataFrame, dim_barge: DataFrame, dim_jetty: DataFrame, as_of: datetime | str
+                         ) -> DataFrame:
+    """Each barge's latest status and loading progress with its barge and jetty names."""
+    status = tile_barge_status(barge, as_of)
+    named = lookup(status, dim_barge, "barge_id", "barge_id", {"barge_name": "barge_name"})
+    return lookup(named, dim_jetty, "jetty_id", "jetty_id", {"jetty_name": "jetty_name"})

@@ -181,3 +181,36 @@ def recent_events(df: DataFrame, as_of: datetime | str, k: int = 5) -> DataFrame
     rows = upto(df, as_of)
     order = [F.col("timestamp").desc()] + [F.col(c).asc_nulls_first() for c in df.columns if c != "timestamp"]
     return rows.orderBy(*order).limit(k)
+
+
+def asset_counts(dim_truck: DataFrame, dim_stockpile: DataFrame, dim_barge: DataFrame, dim_jetty: DataFrame,
+                 dim_route: DataFrame) -> DataFrame:
+    """Number of trucks, stockpiles, barges, jetties and routes in the master data."""
+    parts = [("truck", dim_truck), ("stockpile", dim_stockpile), ("barge", dim_barge), ("jetty", dim_jetty),
+             ("route", dim_route)]
+    out = None
+    for name, df in parts:
+        n = df.agg(F.count(F.lit(1)).alias("assets")).select(F.lit(name).alias("asset_type"), "assets")
+        out = n if out is None else out.unionByName(n)
+    return out
+
+
+def entities_in_status(df: DataFrame, key: str, status: str, as_of: datetime | str) -> DataFrame:
+    """Entities whose latest reading has exactly ``status`` (trucks idle now, barges waiting now)."""
+    latest = latest_per_key(df, key, as_of)
+    return latest.where(F.col("status") == status).select(key, "timestamp", "status")
+
+
+def top_stockpile(stockpile: DataFrame, as_of: datetime | str, by: str = "temperature_celsius") -> DataFrame:
+    """The stockpile whose latest reading is highest in ``by`` (hottest or fullest); ties to the smallest id."""
+    latest = latest_per_key(stockpile, "stockpile_id", as_of).where(F.col(by).isNotNull())
+    return latest.orderBy(F.col(by).desc(), "stockpile_id").limit(1).select(
+        "stockpile_id", "timestamp", "level_percentage", "estimated_tonnage", "temperature_celsius")
+
+
+def tonnage_estimate_check(stockpile: DataFrame) -> DataFrame:
+    """Each reading's tonnage recomputed as level / 100 x capacity in whole tons, against the stored one."""
+    derived = F.round(exact("level_percentage") * exact("max_capacity_ton") / F.lit(100), 0).cast("double")
+    return stockpile.select(
+        "stockpile_id", "timestamp", "level_percentage", "max_capacity_ton", "estimated_tonnage",
+        derived.alias("derived_tonnage"), (F.col("estimated_tonnage") - derived).alias("tonnage_gap"))
