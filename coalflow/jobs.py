@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coalflow.functions.clock import HOUR
 from coalflow.operators.parallel import spread_if_narrow
 from coalflow.operators.runs import barge_loads as _barge_loads
 from coalflow.operators.runs import reading_change as _reading_change
@@ -688,3 +689,32 @@ def tonnage_estimate_check(spark: SparkSession, root: str) -> DataFrame:
 def barge_progress_named(spark: SparkSession, root: str) -> DataFrame:
     lake = open_lake(spark, root)
     return analyses.barge_progress_named(lake.barge, lake.dim_barge, lake.dim_jetty, REPLAY_AS_OF)
+
+
+def port_route_trucks(spark: SparkSession, root: str) -> DataFrame:
+    return explore.port_route_trucks(open_lake(spark, root).hauling)
+
+
+def fleet_register(spark: SparkSession, root: str) -> DataFrame:
+    return explore.fleet_register(open_lake(spark, root).dim_truck)
+
+
+def formatted_hauling_kpis(spark: SparkSession, root: str) -> DataFrame:
+    kpis = reports.report_hauling_kpis(star.fact_hauling(open_lake(spark, root).hauling))
+    return explore.formatted_kpis(kpis, tons=["total_tonnage", "avg_payload_per_trip"], fractions=["truck_utilization"])
+
+
+def tile_total_tonnage_hour(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.tile_total_tonnage(open_lake(spark, root).hauling, REPLAY_AS_OF, span=HOUR)
+
+
+def table_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Registers every stored table as a SQL view by name and lists them with their row counts."""
+    return lake_ops.register_views(open_lake(spark, root), [*EVENT_TABLES, "telemetry_messages", "dim_truck",
+                                                            "dim_route", "dim_stockpile", "dim_barge", "dim_jetty"])
+
+
+def hauling_preview_sql(spark: SparkSession, root: str) -> DataFrame:
+    """Ten newest hauling readings read through SQL over the registered view."""
+    lake_ops.register_views(open_lake(spark, root), ["hauling_events"])
+    return spark.sql("SELECT * FROM hauling_events ORDER BY timestamp DESC, truck_id, latitude, longitude LIMIT 10")

@@ -208,6 +208,35 @@ def top_stockpile(stockpile: DataFrame, as_of: datetime | str, by: str = "temper
         "stockpile_id", "timestamp", "level_percentage", "estimated_tonnage", "temperature_celsius")
 
 
+def port_route_trucks(hauling: DataFrame, text: str = "Port") -> DataFrame:
+    """Trucks seen on routes whose name contains ``text`` (case-sensitive), with their readings per route."""
+    rows = hauling.where(F.col("route").contains(text))
+    return rows.groupBy("truck_id", "route").agg(F.count(F.lit(1)).alias("readings"))
+
+
+def fleet_register(dim_truck: DataFrame) -> DataFrame:
+    """The truck master list with its commissioning date read from either stored format (yyyy-MM-dd or
+    dd/MM/yyyy); text in neither format gives a null date."""
+    raw = F.col("commissioning_date")
+    iso = F.when(raw.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(raw, "yyyy-MM-dd"))
+    dmy = F.when(raw.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(raw, "dd/MM/yyyy"))
+    return dim_truck.select("truck_id", "truck_name", "truck_type", "max_payload_ton", "operator_name",
+                            F.coalesce(iso, dmy).alias("commissioned_on"))
+
+
+def formatted_kpis(kpis: DataFrame, tons: list[str], fractions: list[str]) -> DataFrame:
+    """Display text for report cards: tons as ``#,##0`` and fractions as ``0.0%``; other columns as they are."""
+    cols = []
+    for c in kpis.columns:
+        if c in tons:
+            cols.append(F.format_number(F.round(exact(c), 0), 0).alias(c))
+        elif c in fractions:
+            cols.append(F.concat(F.format_number(F.round(exact(c) * F.lit(100), 1), 1), F.lit("%")).alias(c))
+        else:
+            cols.append(F.col(c))
+    return kpis.select(*cols)
+
+
 def tonnage_estimate_check(stockpile: DataFrame) -> DataFrame:
     """Each reading's tonnage recomputed as level / 100 x capacity in whole tons, against the stored one."""
     derived = F.round(exact("level_percentage") * exact("max_capacity_ton") / F.lit(100), 0).cast("double")

@@ -89,6 +89,22 @@ def mirror_lag(source: DataFrame, mirror: DataFrame, as_of: datetime | str) -> D
     )
 
 
+def register_views(lake, names) -> DataFrame:
+    """Expose stored tables to SQL by name, without copying them, and list them with columns and rows.
+
+    ``lake`` is a :class:`coalflow.sources.tables.Lake`.  Columns: table_name, columns, row_count.
+    """
+    spark = lake.spark
+    out = None
+    for name in names:
+        df = lake.table(name)
+        df.createOrReplaceTempView(name)
+        listed = spark.sql(f"SELECT '{name}' AS table_name, {len(df.columns)} AS columns, count(*) AS row_count "
+                           f"FROM {name}")
+        out = listed if out is None else out.unionByName(listed)
+    return out
+
+
 # One-line description of each analyst-facing column.
 COLUMN_DESCRIPTIONS = {
     "truck_id": "Haul truck identifier as reported by the truck.",
