@@ -90,7 +90,7 @@ def tile_event_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tile_cycle_time(spark: SparkSession, root: str) -> DataFrame:
-    return dashboard.tile_cycle_time(star.fact_hauling(open_lake(spark, root).hauling), REPLAY_AS_OF)
+    return dashboard.tile_cycle_time(star.unloaded_with_cycles(open_lake(spark, root).hauling), REPLAY_AS_OF)
 
 
 def tile_loading_progress(spark: SparkSession, root: str) -> DataFrame:
