@@ -54,10 +54,6 @@ def rounded_avg(c: str | Column, digits: int) -> Column:
     return F.round(F.avg(exact(c)), digits).cast("double")
 
 
-def zero_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0.0))
-
-
 def safe_divide(a: str | Column, b: str | Column, alt: float | None = 0.0) -> Column:
     """``a / b``, or ``alt`` when ``b`` is 0 or null; null when ``a`` is null and ``b`` is usable."""
     a, b = col(a), col(b)
@@ -70,11 +66,6 @@ def try_ratio(a: str | Column, b: str | Column) -> Column:
     return safe_divide(a, b, None)
 
 
-def rounded_ratio(a: str | Column, b: str | Column, scale: float, digits: int) -> Column:
-    """``round(a / b * scale, digits)``, half away from zero; null when ``b`` is 0 or null."""
-    return F.round(try_ratio(a, b) * F.lit(scale), digits)
-
-
 def classify(value: str | Column, bands: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The label of the first band whose predicate holds, else ``default``."""
     expr = None
@@ -132,10 +123,6 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
     return (micros(end) - micros(start)).cast("double") / F.lit(float(MICROS_PER_HOUR))
 
 
-def seconds_between(start: str | Column, end: str | Column) -> Column:
-    return (micros(end) - micros(start)).cast("double") / F.lit(float(MICROS_PER_SECOND))
-
-
 def boundaries_crossed(unit: str, start: str | Column, end: str | Column) -> Column:
     """Unit boundaries crossed from ``start`` to ``end`` (10:59 to 11:01 crosses one hour); negative backwards."""
     size = {"minute": MICROS_PER_MINUTE, "hour": MICROS_PER_HOUR, "day": MICROS_PER_DAY}[unit]

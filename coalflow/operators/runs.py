@@ -170,17 +170,12 @@ def reading_change(
     )
 
 
-def runs_hours(runs: DataFrame) -> DataFrame:
-    return runs.withColumn("hours", hours_between("run_start", "run_end"))
-
-
 __all__ = [
     "barge_loads",
     "cycle_times",
     "reading_change",
     "row_order",
     "state_runs",
-    "runs_hours",
     "LOAD_STATUSES",
     "DONE_STATUSES",
 ]

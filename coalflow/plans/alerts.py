@@ -19,9 +19,6 @@ from coalflow.operators.runs import open_runs, row_order, state_runs
 from coalflow.operators.sequence import ordered_neighbors
 from coalflow.operators.topk import ranked
 
-ALERT_COLUMNS = ("rule", "entity_type", "entity_id", "timestamp", "value", "severity", "message")
-
-
 def _text(*parts) -> Column:
     """A readable message: literal text and values, numbers written as plain decimal text."""
     return F.concat(*[F.lit(p) if isinstance(p, str) else p.cast("string") for p in parts])

@@ -59,7 +59,6 @@ DURATION_RULES = {
     "barge": ("BARGE_WAIT", "waiting", 4 * 3600 * 1_000_000),
 }
 
-READINGS_SCHEMA = "entity_type string, entity_id string, timestamp timestamp, value string, tie string"
 OUTPUT_SCHEMA = ("rule string, entity_type string, entity_id string, run_start timestamp, detected_at timestamp, "
                  "minutes double")
 STATE_SCHEMA = ("run_value string, run_has_value boolean, run_start long, fired boolean, started boolean, "
