@@ -7,6 +7,7 @@ per row wherever the data is; duration rules use :func:`coalflow.operators.runs.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,80 @@ from coalflow.operators.runs import open_runs, row_order, state_runs
 from coalflow.operators.sequence import ordered_neighbors
 from coalflow.operators.topk import ranked
 
+
+@dataclass(frozen=True)
+class Rule:
+    """A threshold rule: when ``fires`` holds on a reading, one alert with this rule's fields.
+
+    ``value``, ``severity`` and ``message`` are Column expressions over the reading; ``entity_id`` names the
+    key column.  Rules are plain data, so operators can add, disable or change them without new code.
+    """
+
+    name: str
+    entity_type: str
+    entity_id: str
+    fires: Column
+    value: Column
+    severity: Column
+    message: Column
+    enabled: bool = True
+
+
+def evaluate_rules(readings: DataFrame, rules: list[Rule], timestamp: str = "timestamp") -> DataFrame:
+    """One alert per reading and enabled rule that fires, in one pass over the readings.
+
+    Every rule becomes a struct that is null unless it fires; the array of them is exploded, so a reading
+    that matches two rules gives two alerts and one that matches none gives none.
+    Columns: rule, entity_type, entity_id, timestamp, value, severity, message.
+    """
+    active = [r for r in rules if r.enabled]
+    candidates = F.array(*[
+        F.when(F.coalesce(r.fires, F.lit(False)), F.struct(
+            F.lit(r.name).alias("rule"), F.lit(r.entity_type).alias("entity_type"),
+            F.col(r.entity_id).cast("string").alias("entity_id"), r.value.cast("double").alias("value"),
+            r.severity.cast("string").alias("severity"), r.message.cast("string").alias("message"),
+        )) for r in active
+    ])
+    fired = readings.select(F.col(timestamp).alias("_ts"),
+                            F.explode(F.filter(candidates, lambda a: a.isNotNull())).alias("_a"))
+    return fired.select("_a.rule", "_a.entity_type", "_a.entity_id", F.col("_ts").alias("timestamp"), "_a.value",
+                        "_a.severity", "_a.message")
+
+
+def low_level_rule() -> Rule:
+    """Level below 50 %: CRITICAL below 30, else WARNING."""
+    lv = F.col("level_percentage")
+    return Rule("LOW_LEVEL", "stockpile", "stockpile_id", lv < 50, lv,
+                F.when(lv < 30, "CRITICAL").otherwise("WARNING"),
+                _text("Stockpile ", F.col("stockpile_id"), " level is ", lv, "%"))
+
+
+def overfill_rule() -> Rule:
+    """Level above 90 %: CRITICAL."""
+    lv = F.col("level_percentage")
+    return Rule("OVERFILL", "stockpile", "stockpile_id", lv > 90, lv, F.lit("CRITICAL"),
+                _text("Stockpile ", F.col("stockpile_id"), " is overfilled at ", lv, "%"))
+
+
+def temperature_rule() -> Rule:
+    """Temperature above 50 °C: CRITICAL above 60, else WARNING."""
+    t = F.col("temperature_celsius")
+    return Rule("HIGH_TEMPERATURE", "stockpile", "stockpile_id", t > 50, t,
+                F.when(t > 60, "CRITICAL").otherwise("WARNING"),
+                _text("Stockpile ", F.col("stockpile_id"), " temperature is ", t, " C"))
+
+
+def slow_loading_rule(limit: float = 700.0) -> Rule:
+    """Loading readings below ``limit`` t/h; rows not loading have a zero rate by design and are excluded."""
+    rate = F.col("loading_rate_tph")
+    return Rule("SLOW_LOADING", "barge", "barge_id", (F.col("status") == "loading") & (rate < limit), rate,
+                F.lit("WARNING"), _text("Barge ", F.col("barge_id"), " is loading at ", rate, " t/h"))
+
+
+def stockpile_rules() -> list[Rule]:
+    return [low_level_rule(), overfill_rule(), temperature_rule()]
+
+
 def _text(*parts) -> Column:
     """A readable message: literal text and values, numbers written as plain decimal text."""
     return F.concat(*[F.lit(p) if isinstance(p, str) else p.cast("string") for p in parts])
@@ -43,34 +118,19 @@ def _alerts(df: DataFrame, rule: str, entity_type: str, entity_id: str, value: C
 
 
 def low_level_alerts(stockpile: DataFrame) -> DataFrame:
-    """Level below 50 %: CRITICAL below 30, else WARNING."""
-    lv = F.col("level_percentage")
-    rows = stockpile.where(lv < 50)
-    sev = F.when(lv < 30, "CRITICAL").otherwise("WARNING")
-    msg = _text("Stockpile ", F.col("stockpile_id"), " level is ", lv, "%")
-    return _alerts(rows, "LOW_LEVEL", "stockpile", "stockpile_id", lv, sev, msg)
+    return evaluate_rules(stockpile, [low_level_rule()])
 
 
 def overfill_alerts(stockpile: DataFrame) -> DataFrame:
-    lv = F.col("level_percentage")
-    msg = _text("Stockpile ", F.col("stockpile_id"), " is overfilled at ", lv, "%")
-    return _alerts(stockpile.where(lv > 90), "OVERFILL", "stockpile", "stockpile_id", lv, F.lit("CRITICAL"), msg)
+    return evaluate_rules(stockpile, [overfill_rule()])
 
 
 def temperature_alerts(stockpile: DataFrame) -> DataFrame:
-    """Temperature above 50 °C: CRITICAL above 60, else WARNING."""
-    t = F.col("temperature_celsius")
-    sev = F.when(t > 60, "CRITICAL").otherwise("WARNING")
-    msg = _text("Stockpile ", F.col("stockpile_id"), " temperature is ", t, " C")
-    return _alerts(stockpile.where(t > 50), "HIGH_TEMPERATURE", "stockpile", "stockpile_id", t, sev, msg)
+    return evaluate_rules(stockpile, [temperature_rule()])
 
 
 def slow_loading_alerts(barge: DataFrame, limit: float = 700.0) -> DataFrame:
-    """Loading readings below ``limit`` t/h; rows not loading have a zero rate by design and are excluded."""
-    rate = F.col("loading_rate_tph")
-    rows = barge.where((F.col("status") == "loading") & (rate < limit))
-    msg = _text("Barge ", F.col("barge_id"), " is loading at ", rate, " t/h")
-    return _alerts(rows, "SLOW_LOADING", "barge", "barge_id", rate, F.lit("WARNING"), msg)
+    return evaluate_rules(barge, [slow_loading_rule(limit)])
 
 
 def alert_low_level(stockpile: DataFrame, as_of: datetime | str) -> DataFrame:
@@ -186,9 +246,7 @@ def tile_active_alerts(hauling: DataFrame, stockpile: DataFrame, barge: DataFram
     latest_s = latest_per_key(stockpile, "stockpile_id", as_of)
     latest_b = latest_per_key(barge, "barge_id", as_of)
     parts = [
-        low_level_alerts(latest_s),
-        overfill_alerts(latest_s),
-        temperature_alerts(latest_s),
+        evaluate_rules(latest_s, stockpile_rules()),
         slow_loading_alerts(latest_b),
         alert_idle_truck(hauling, as_of, open_only=True),
         alert_stuck_sensor(stockpile, as_of, open_only=True),

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from coalflow.functions.clock import ts_lit
+from coalflow.plans.alerts import evaluate_rules, stockpile_rules
 
 STREAM_WATERMARK = "10 minutes"
 
@@ -30,19 +31,11 @@ STREAM_WATERMARK = "10 minutes"
 def rule_alerts(stockpile: DataFrame, since: datetime | str) -> DataFrame:
     """Threshold alerts on every stockpile reading newer than ``since``: one row per matching rule.
 
-    Columns: rule, entity_id, timestamp, value, severity.
+    The rules are those of the batch alerts (:func:`coalflow.plans.alerts.stockpile_rules`), evaluated per
+    reading with no state.  Columns: rule, entity_id, timestamp, value, severity.
     """
-    lv, t = F.col("level_percentage"), F.col("temperature_celsius")
-    fired = F.array(
-        F.when(lv < 50, F.struct(F.lit("LOW_LEVEL").alias("rule"), lv.alias("value"),
-                                 F.when(lv < 30, "CRITICAL").otherwise("WARNING").alias("severity"))),
-        F.when(lv > 90, F.struct(F.lit("OVERFILL").alias("rule"), lv.alias("value"), F.lit("CRITICAL").alias("severity"))),
-        F.when(t > 50, F.struct(F.lit("HIGH_TEMPERATURE").alias("rule"), t.alias("value"),
-                                F.when(t > 60, "CRITICAL").otherwise("WARNING").alias("severity"))),
-    )
-    rows = stockpile.where(F.col("timestamp") > ts_lit(since)).select(
-        "stockpile_id", "timestamp", F.explode(F.filter(fired, lambda x: x.isNotNull())).alias("a"))
-    return rows.select("a.rule", F.col("stockpile_id").alias("entity_id"), "timestamp", "a.value", "a.severity")
+    rows = stockpile.where(F.col("timestamp") > ts_lit(since))
+    return evaluate_rules(rows, stockpile_rules()).select("rule", "entity_id", "timestamp", "value", "severity")
 
 
 def start_rule_alerts(stockpile: DataFrame, since: datetime | str, table_path: str, checkpoint: str,
