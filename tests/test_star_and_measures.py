@@ -61,6 +61,17 @@ def test_window_edges_are_exclusive_then_inclusive(spark):
     assert got == {"T1": (40.0, 2, 20.0), "T2": (0.0, 1, 0.0)}
 
 
+def test_distinct_truck_estimate_is_within_five_percent(spark, data_dir):
+    from coalflow.plans.analyses import approx_distinct_trucks
+
+    for table_set in ("sf0.1", "odd"):
+        root = os.path.join(data_dir, table_set) if table_set != "odd" else _odd(data_dir)
+        fact = star.with_date_key(Lake(spark, root).hauling)
+        exact = fact.groupBy("date_key").agg(F.count_distinct("truck_id").alias("n"))
+        joined = approx_distinct_trucks(fact).join(exact, on="date_key", how="full").collect()
+        assert joined and all(abs(r.truck_estimate - r.n) <= 0.05 * r.n for r in joined)
+
+
 def test_measures_add_up_and_slicers_stay_in_their_fact(spark, sf001):
     tables = StarTables.from_lake(Lake(spark, sf001), AS_OF)
     total = evaluate_measures(tables, ["total_tonnage", "total_trips", "avg_temperature"]).first()
