@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coalflow.functions.clock import instant, ts_lit, upto
 from coalflow.functions.columns import MICROS_PER_MINUTE, exact, hours_between, minutes_between, rounded
-from coalflow.operators.sequence import DEFAULT_BUCKET_SECONDS, ordered_neighbors
+from coalflow.operators.sequence import BUCKET, DEFAULT_BUCKET_SECONDS, bucket_of, ordered_neighbors
 
 LOAD_STATUSES = ("waiting", "loading", "loaded", "departed")
 DONE_STATUSES = ("loaded", "departed")
@@ -39,19 +39,48 @@ def state_runs(
     Rows with ``timestamp <= as_of`` are ordered by timestamp and then the remaining columns.  A run ends at
     the next run's start, or at ``as_of`` for the key's last run, which is the open one.
     Columns: key, value, run_start, run_end, minutes, readings, is_open.
+
+    The raw rows are sorted once, within (key, hour bucket) partitions, and collapsed into the runs each
+    bucket sees (partial runs).  Everything after that works on partial runs, which are far fewer than rows:
+    a partial run that starts a bucket continues the previous bucket's last one when their values are
+    equal, and run numbers are offset by the runs begun in earlier buckets (a small per-(key, bucket)
+    table windowed by key).  A run's end is the start of the key's next run, found by a join on the run
+    number, so no step sorts a key's whole history.
     """
     rows = upto(df, as_of, ts)
-    seq = ordered_neighbors(
-        rows, [key], row_order(rows, key, ts), payload=[ts, value],
-        starts=lambda p, c: ~p[value].eqNullSafe(c[value]), ts=ts, bucket_seconds=bucket_seconds,
+    order = row_order(rows, key, ts)
+    b = rows.select(key, ts, value, *[c for c in order if c not in (ts, value)]).withColumn(
+        BUCKET, bucket_of(F.col(ts), bucket_seconds))
+    w = Window.partitionBy(key, BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    prev = F.lag(F.struct(F.col(value).alias("v"))).over(w)
+    b = b.withColumn("_new", (prev.isNull() | ~prev["v"].eqNullSafe(F.col(value))).cast("long"))
+    b = b.withColumn("_lc", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Partial runs: consecutive rows of one bucket with an equal value (rows of one are adjacent in a task).
+    parts = b.groupBy(key, BUCKET, "_lc").agg(
+        F.first(F.struct(F.col(value).alias("v"))).alias("_v"),
+        F.min(ts).alias("_start"),
+        F.count(F.lit(1)).alias("_readings"),
     )
-    runs = seq.groupBy(key, "_seg").agg(
-        F.max(value).alias(value),
-        F.min(ts).alias("run_start"),
-        F.max(F.col("_next")[ts]).alias("_next_start"),
-        F.max(F.col("_next").isNull()).alias("is_open"),
-        F.count(F.lit(1)).alias("readings"),
+    edges = parts.groupBy(key, BUCKET).agg(
+        F.max("_lc").alias("_n"),
+        F.min_by("_v", "_lc").alias("_first"),
+        F.max_by("_v", "_lc").alias("_last"),
     )
+    wb = Window.partitionBy(key).orderBy(BUCKET)
+    prev_last = F.lag("_last").over(wb)
+    edges = edges.withColumn(
+        "_fs", (prev_last.isNull() | ~prev_last["v"].eqNullSafe(F.col("_first")["v"])).cast("long"))
+    edges = edges.withColumn("_off", F.coalesce(
+        F.sum(F.col("_n") - 1 + F.col("_fs")).over(wb.rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0).cast("long")))
+    numbered = parts.join(edges.select(key, BUCKET, "_fs", "_off"), on=[key, BUCKET], how="inner")
+    numbered = numbered.withColumn("_seg", F.col("_off") + F.col("_lc") - (F.lit(1) - F.col("_fs")))
+    runs = numbered.groupBy(key, "_seg").agg(
+        F.first("_v").alias("_v"), F.min("_start").alias("run_start"), F.sum("_readings").alias("readings"))
+    following = runs.select(key, (F.col("_seg") - 1).alias("_seg"), F.col("run_start").alias("_next_start"))
+    runs = runs.join(following, on=[key, "_seg"], how="left").select(
+        key, F.col("_v.v").alias(value), "run_start", "readings", "_next_start",
+        F.col("_next_start").isNull().alias("is_open"))
     run_end = F.when(F.col("is_open"), ts_lit(instant(as_of))).otherwise(F.col("_next_start"))
     return runs.select(
         key,
