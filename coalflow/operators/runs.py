@@ -9,12 +9,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coalflow.functions.clock import instant, ts_lit, upto
 from coalflow.functions.columns import MICROS_PER_MINUTE, exact, hours_between, minutes_between, rounded
-from coalflow.operators.sequence import BUCKET, DEFAULT_BUCKET_SECONDS, bucket_of, ordered_neighbors
+from coalflow.operators.sequence import (
+    BUCKET,
+    DEFAULT_BUCKET_SECONDS,
+    local_segments,
+    number_partials,
+    ordered_neighbors,
+)
 
 LOAD_STATUSES = ("waiting", "loading", "loaded", "departed")
 DONE_STATUSES = ("loaded", "departed")
@@ -48,38 +54,20 @@ def state_runs(
     number, so no step sorts a key's whole history.
     """
     rows = upto(df, as_of, ts)
-    order = row_order(rows, key, ts)
-    b = rows.select(key, ts, value, *[c for c in order if c not in (ts, value)]).withColumn(
-        BUCKET, bucket_of(F.col(ts), bucket_seconds))
-    w = Window.partitionBy(key, BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    prev = F.lag(F.struct(F.col(value).alias("v"))).over(w)
-    b = b.withColumn("_new", (prev.isNull() | ~prev["v"].eqNullSafe(F.col(value))).cast("long"))
-    b = b.withColumn("_lc", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # Partial runs: consecutive rows of one bucket with an equal value (rows of one are adjacent in a task).
+
+    def differs(p, c):
+        return ~p[value].eqNullSafe(c[value])
+
+    b = local_segments(rows, [key], row_order(rows, key, ts), payload=[value], starts=differs, ts=ts,
+                       bucket_seconds=bucket_seconds)
     parts = b.groupBy(key, BUCKET, "_lc").agg(
-        F.first(F.struct(F.col(value).alias("v"))).alias("_v"),
-        F.min(ts).alias("_start"),
-        F.count(F.lit(1)).alias("_readings"),
-    )
-    edges = parts.groupBy(key, BUCKET).agg(
-        F.max("_lc").alias("_n"),
-        F.min_by("_v", "_lc").alias("_first"),
-        F.max_by("_v", "_lc").alias("_last"),
-    )
-    wb = Window.partitionBy(key).orderBy(BUCKET)
-    prev_last = F.lag("_last").over(wb)
-    edges = edges.withColumn(
-        "_fs", (prev_last.isNull() | ~prev_last["v"].eqNullSafe(F.col("_first")["v"])).cast("long"))
-    edges = edges.withColumn("_off", F.coalesce(
-        F.sum(F.col("_n") - 1 + F.col("_fs")).over(wb.rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0).cast("long")))
-    numbered = parts.join(edges.select(key, BUCKET, "_fs", "_off"), on=[key, BUCKET], how="inner")
-    numbered = numbered.withColumn("_seg", F.col("_off") + F.col("_lc") - (F.lit(1) - F.col("_fs")))
+        F.first("_cur").alias("_first"), F.min(ts).alias("_start"), F.count(F.lit(1)).alias("_readings"))
+    numbered = number_partials(parts.withColumn("_last", F.col("_first")), [key], differs)
     runs = numbered.groupBy(key, "_seg").agg(
-        F.first("_v").alias("_v"), F.min("_start").alias("run_start"), F.sum("_readings").alias("readings"))
+        F.first("_first").alias("_v"), F.min("_start").alias("run_start"), F.sum("_readings").alias("readings"))
     following = runs.select(key, (F.col("_seg") - 1).alias("_seg"), F.col("run_start").alias("_next_start"))
     runs = runs.join(following, on=[key, "_seg"], how="left").select(
-        key, F.col("_v.v").alias(value), "run_start", "readings", "_next_start",
+        key, F.col("_v")[value].alias(value), "run_start", "readings", "_next_start",
         F.col("_next_start").isNull().alias("is_open"))
     run_end = F.when(F.col("is_open"), ts_lit(instant(as_of))).otherwise(F.col("_next_start"))
     return runs.select(
@@ -130,21 +118,34 @@ def barge_loads(barge: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
     """
     rows = barge.where(F.col("status").isin(*LOAD_STATUSES))
     order = row_order(rows, "barge_id")
-    seq = ordered_neighbors(
-        rows, ["barge_id"], order, payload=["status"],
-        starts=lambda p, c: p["status"].isin(*DONE_STATUSES) & c["status"].isin("waiting", "loading"),
-        bucket_seconds=bucket_seconds,
-    )
+
+    def new_load(p, c):
+        return p["status"].isin(*DONE_STATUSES) & c["status"].isin("waiting", "loading")
+
+    b = local_segments(rows, ["barge_id"], order, payload=["status"], starts=new_load, bucket_seconds=bucket_seconds)
     position = F.struct(*[F.col(c) for c in order])
-    loads = seq.groupBy("barge_id", "_seg").agg(
+    first_jetty = F.when(F.col("jetty_id").isNotNull(), F.struct(position.alias("p"), F.col("jetty_id").alias("j")))
+    parts = b.groupBy("barge_id", BUCKET, "_lc").agg(
+        F.min_by("_cur", position).alias("_first"),
+        F.max_by("_cur", position).alias("_last"),
         F.min("timestamp").alias("start_time"),
         F.max("timestamp").alias("end_time"),
-        F.min_by("jetty_id", F.when(F.col("jetty_id").isNotNull(), position)).alias("jetty_id"),
+        F.min(first_jetty).alias("_jetty"),
         F.max("loaded_tonnage").alias("peak_tonnage"),
         F.max(F.col("status").isin(*DONE_STATUSES)).alias("completed"),
         F.max("target_tonnage").alias("target_tonnage"),
-        F.sum(exact("loaded_tonnage")).cast("double").alias("_sum_loaded"),
-        F.sum(exact("target_tonnage")).cast("double").alias("_sum_target"),
+        F.sum(exact("loaded_tonnage")).alias("_sum_loaded"),
+        F.sum(exact("target_tonnage")).alias("_sum_target"),
+    )
+    loads = number_partials(parts, ["barge_id"], new_load).groupBy("barge_id", "_seg").agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.min("_jetty")["j"].alias("jetty_id"),
+        F.max("peak_tonnage").alias("peak_tonnage"),
+        F.max("completed").alias("completed"),
+        F.max("target_tonnage").alias("target_tonnage"),
+        F.sum("_sum_loaded").cast("double").alias("_sum_loaded"),
+        F.sum("_sum_target").cast("double").alias("_sum_target"),
     )
     return loads.select(
         "barge_id",

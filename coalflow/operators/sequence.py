@@ -2,11 +2,15 @@
 
 A window partitioned by entity alone sorts each entity's whole history in one task, and one truck or one
 stockpile may hold a third of all rows.  These helpers partition the window by entity *and* a time bucket
-instead, so one entity's history spreads over many tasks.  What crosses a bucket edge (the previous row of a
-bucket's first row, the next row of its last row, the number of segments begun before it, the last value
-carried into it) comes from a small table with one row per entity and bucket, which is itself windowed by
-entity and joined back.  Only that small table moves for the join: the large side is already partitioned by
-entity and bucket from its window.
+instead, so one entity's history spreads over many tasks.  What crosses a bucket edge comes from a small
+table with one row per entity and bucket, which is itself windowed by entity:
+
+* :func:`ordered_neighbors` gives every row its previous and next row (needed when every row is output);
+  the edge table is joined back to the rows, which are already partitioned by entity and bucket.
+* :func:`local_segments` and :func:`number_partials` number segments (runs, loads) when only segment
+  totals are output: rows are sorted once and collapsed into per-bucket partial segments, and all
+  stitching happens on those, which are far fewer than rows.
+* :func:`carried_forward` carries the last non-null value forward (as-of lookups).
 
 Rows are ordered by the given columns, ascending with nulls first.  The ordering must be total up to
 identical rows (order by the timestamp and then every other column), so the result is deterministic.
@@ -95,6 +99,55 @@ def ordered_neighbors(
     return out.drop(BUCKET, *[c for c in _INTERNAL if c in out.columns])
 
 
+def local_segments(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    payload: Sequence[str],
+    starts: Callable[[Column, Column], Column],
+    ts: str = "timestamp",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Rows with their time bucket and ``_lc``, the number of the segment they belong to within their bucket.
+
+    This is the only step that sorts raw rows, within (key, bucket) partitions.  Rows of one local segment
+    are adjacent in a task, so aggregating them by (key, bucket, ``_lc``) is cheap; the partial segments are
+    then numbered across buckets by :func:`number_partials`.
+    """
+    keys = list(keys)
+    b = df.withColumn(BUCKET, bucket_of(F.col(ts), bucket_seconds)).withColumn(
+        "_cur", F.struct(*[F.col(c) for c in payload]))
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*_order(order))
+    b = b.withColumn("_new", _start_flag(starts, F.lag("_cur").over(w), F.col("_cur")).cast("long"))
+    return b.withColumn("_lc", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
+def number_partials(
+    parts: DataFrame,
+    keys: Sequence[str],
+    starts: Callable[[Column, Column], Column],
+    first: str = "_first",
+    last: str = "_last",
+) -> DataFrame:
+    """Adds ``_seg``, the segment number over the key's whole history, to partial segments.
+
+    ``parts`` has one row per (keys, bucket, ``_lc``) with payload structs of the partial segment's first
+    and last rows.  A bucket's first partial continues the previous bucket's last segment unless
+    ``starts(previous last, first)`` holds; numbers are offset by the segments begun in earlier buckets.
+    Only a per-(key, bucket) table is windowed by key.
+    """
+    keys = list(keys)
+    edges = parts.groupBy(*keys, BUCKET).agg(
+        F.max("_lc").alias("_n"), F.min_by(first, "_lc").alias("_bf"), F.max_by(last, "_lc").alias("_bl"))
+    wb = Window.partitionBy(*keys).orderBy(BUCKET)
+    edges = edges.withColumn("_fs", _start_flag(starts, F.lag("_bl").over(wb), F.col("_bf")).cast("long"))
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.withColumn("_off", F.coalesce(F.sum(F.col("_n") - 1 + F.col("_fs")).over(before),
+                                                F.lit(0).cast("long")))
+    out = parts.join(edges.select(*keys, BUCKET, "_fs", "_off"), on=[*keys, BUCKET], how="inner")
+    return out.withColumn("_seg", F.col("_off") + F.col("_lc") - (F.lit(1) - F.col("_fs"))).drop("_fs", "_off")
+
+
 def carried_forward(
     df: DataFrame,
     keys: Sequence[str],
