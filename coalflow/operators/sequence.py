@@ -29,7 +29,7 @@ from coalflow.functions.columns import MICROS_PER_SECOND
 BUCKET = "_bucket"
 DEFAULT_BUCKET_SECONDS = 3600
 
-_INTERNAL = ("_cur", "_lprev", "_lnext", "_lflag", "_lcum", "_cprev", "_cnext", "_bfs", "_boff", "_lcarry", "_cin", "_lend")
+_INTERNAL = ("_cur", "_lprev", "_lnext", "_cprev", "_cnext", "_lcarry", "_cin", "_lend")
 
 
 def bucket_of(ts: Column, seconds: int) -> Column:
@@ -49,16 +49,12 @@ def ordered_neighbors(
     keys: Sequence[str],
     order: Sequence[str],
     payload: Sequence[str],
-    starts: Callable[[Column, Column], Column] | None = None,
     ts: str = "timestamp",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Adds ``_prev`` and ``_next``: structs of ``payload`` from the previous and next row of the same key.
 
-    Both are null at the ends of the key's sequence.  With ``starts(prev, cur)``, a predicate on two payload
-    structs telling whether ``cur`` begins a new segment after ``prev``, it also adds ``_start`` (the row
-    begins a segment; the key's first row always does) and ``_seg``, the 1-based number of the segment the
-    row belongs to, counted over the key's whole history.
+    Both are null at the ends of the key's sequence.
     """
     keys = list(keys)
     b = df.withColumn(BUCKET, bucket_of(F.col(ts), bucket_seconds)).withColumn(
@@ -66,36 +62,16 @@ def ordered_neighbors(
     )
     w = Window.partitionBy(*keys, BUCKET).orderBy(*_order(order))
     b = b.withColumn("_lprev", F.lag("_cur").over(w)).withColumn("_lnext", F.lead("_cur").over(w))
-    edge_aggs = [
+    wb = Window.partitionBy(*keys).orderBy(BUCKET)
+    edges = b.groupBy(*keys, BUCKET).agg(
         F.first(F.when(F.col("_lprev").isNull(), F.col("_cur")), ignorenulls=True).alias("_bfirst"),
         F.first(F.when(F.col("_lnext").isNull(), F.col("_cur")), ignorenulls=True).alias("_blast"),
-    ]
-    if starts is not None:
-        b = b.withColumn("_lflag", _start_flag(starts, F.col("_lprev"), F.col("_cur")).cast("long"))
-        b = b.withColumn("_lcum", F.sum("_lflag").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        edge_aggs.append(F.sum("_lflag").alias("_bn"))
-
-    wb = Window.partitionBy(*keys).orderBy(BUCKET)
-    edges = b.groupBy(*keys, BUCKET).agg(*edge_aggs)
-    edges = edges.withColumn("_cprev", F.lag("_blast").over(wb)).withColumn("_cnext", F.lead("_bfirst").over(wb))
-    extra: list[str] = []
-    if starts is not None:
-        edges = edges.withColumn("_bfs", _start_flag(starts, F.col("_cprev"), F.col("_bfirst")).cast("long"))
-        before = wb.rowsBetween(Window.unboundedPreceding, -1)
-        edges = edges.withColumn(
-            "_boff", F.coalesce(F.sum(F.col("_bn") - 1 + F.col("_bfs")).over(before), F.lit(0).cast("long"))
-        )
-        extra = ["_bfs", "_boff"]
-    edges = edges.select(*keys, BUCKET, "_cprev", "_cnext", *extra)
-
+    )
+    edges = edges.select(*keys, BUCKET, F.lag("_blast").over(wb).alias("_cprev"),
+                         F.lead("_bfirst").over(wb).alias("_cnext"))
     out = b.join(edges, on=[*keys, BUCKET], how="inner")
     out = out.withColumn("_prev", F.when(F.col("_lprev").isNull(), F.col("_cprev")).otherwise(F.col("_lprev")))
     out = out.withColumn("_next", F.when(F.col("_lnext").isNull(), F.col("_cnext")).otherwise(F.col("_lnext")))
-    if starts is not None:
-        out = out.withColumn(
-            "_start", F.when(F.col("_lprev").isNull(), F.col("_bfs") == 1).otherwise(F.col("_lflag") == 1)
-        )
-        out = out.withColumn("_seg", F.col("_boff") + F.col("_lcum") - (F.lit(1) - F.col("_bfs")))
     return out.drop(BUCKET, *[c for c in _INTERNAL if c in out.columns])
 
 
