@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from coalflow.functions.clock import instant, ts_lit, upto
 from coalflow.functions.columns import MICROS_PER_MINUTE, exact, hours_between, minutes_between, rounded
+from coalflow.session import materialize
 from coalflow.operators.sequence import (
     BUCKET,
     DEFAULT_BUCKET_SECONDS,
@@ -62,7 +63,8 @@ def state_runs(
                        bucket_seconds=bucket_seconds)
     parts = b.groupBy(key, BUCKET, "_lc").agg(
         F.first("_cur").alias("_first"), F.min(ts).alias("_start"), F.count(F.lit(1)).alias("_readings"))
-    numbered = number_partials(parts.withColumn("_last", F.col("_first")), [key], differs)
+    parts = materialize(parts.withColumn("_last", F.col("_first")))
+    numbered = number_partials(parts, [key], differs)
     runs = numbered.groupBy(key, "_seg").agg(
         F.first("_first").alias("_v"), F.min("_start").alias("run_start"), F.sum("_readings").alias("readings"))
     following = runs.select(key, (F.col("_seg") - 1).alias("_seg"), F.col("run_start").alias("_next_start"))
@@ -137,7 +139,7 @@ def barge_loads(barge: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
         F.sum(exact("loaded_tonnage")).alias("_sum_loaded"),
         F.sum(exact("target_tonnage")).alias("_sum_target"),
     )
-    loads = number_partials(parts, ["barge_id"], new_load).groupBy("barge_id", "_seg").agg(
+    loads = number_partials(materialize(parts), ["barge_id"], new_load).groupBy("barge_id", "_seg").agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         F.min("_jetty")["j"].alias("jetty_id"),
