@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Scratch folder per local application that was started without the setting.
+_LOCAL_SCRATCH: dict[str, str] = {}
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "coalflow") -> SparkSession:
@@ -42,18 +44,16 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints, from ``spark.checkpoint.dir``.
 
-    When the setting is absent and the session runs in local mode, a new scratch folder is created and
-    recorded in the setting, as a test session would do.  On a cluster the setting is required.
+    The setting is read from the session; it cannot be changed once the session runs.  When it is absent
+    and the session runs in local mode, a new scratch folder is taken for the application, as a test
+    session would do.  On a cluster the setting is required.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None)
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not configured:
-        configured = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not configured:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running jobs that write")
-        configured = tempfile.mkdtemp(prefix="coalflow-")
-        spark.conf.set(CHECKPOINT_KEY, configured)
+        app = spark.sparkContext.applicationId
+        configured = _LOCAL_SCRATCH.setdefault(app, tempfile.mkdtemp(prefix="coalflow-"))
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured.rstrip("/") + "/rdd")
     return configured.rstrip("/")

@@ -6,12 +6,11 @@ The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` table sets comes fr
 from __future__ import annotations
 
 import os
-import tempfile
 import time
 
 import pytest
 
-from coalflow.session import CHECKPOINT_KEY, local_session
+from coalflow.session import local_session, shared_dir
 
 
 # Collected timestamps are naive datetimes in the process's zone; make that zone UTC, like the events.
@@ -23,8 +22,7 @@ time.tzset()
 def spark():
     session = local_session(cores="*", shuffle_partitions=8, app="coalflow-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(CHECKPOINT_KEY, None):
-        session.conf.set(CHECKPOINT_KEY, tempfile.mkdtemp(prefix="coalflow-tests-"))
+    shared_dir(session)
     yield session
     session.stop()
 

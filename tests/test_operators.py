@@ -87,7 +87,7 @@ def brute_runs(rows, key, value, order, as_of):
             end = runs[i + 1]["start"] if i + 1 < len(runs) else as_of
             out.append((k, run["value"], run["start"], end, (end - run["start"]).total_seconds() / 60,
                         run["readings"], i + 1 == len(runs)))
-    return sorted(out, key=lambda t: (t[0], t[2], _null_low(t[1])))
+    return sorted(out, key=_row_key)
 
 
 @pytest.mark.parametrize("bucket_seconds", [1, 60, 3600])
@@ -95,7 +95,7 @@ def test_state_runs_match_brute_force(spark, hauling, bucket_seconds):
     order = ["timestamp", *[c for c in HAULING.fieldNames() if c not in ("truck_id", "timestamp")]]
     want = brute_runs([r.asDict() for r in hauling.collect()], "truck_id", "status", order, AS_OF)
     got = state_runs(hauling, "truck_id", "status", AS_OF, bucket_seconds=bucket_seconds).collect()
-    got = sorted([tuple(r) for r in got], key=lambda t: (t[0], t[2], _null_low(t[1])))
+    got = sorted([tuple(r) for r in got], key=_row_key)
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g[:4] == w[:4] and g[5:] == w[5:] and g[4] == pytest.approx(w[4])

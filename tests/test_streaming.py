@@ -6,7 +6,6 @@ files, restarts the stream from the same checkpoint and drains again.
 
 from __future__ import annotations
 
-import tempfile
 from datetime import datetime, timedelta
 
 import pytest
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from coalflow import jobs
 from coalflow.operators.latest import latest_per_key
+from coalflow.session import run_dir
 from coalflow.sources.tables import BARGE, EVENT_TABLES, HAULING, STOCKPILE, Lake
 from coalflow.streaming import alerts as alert_stream
 from coalflow.streaming import ingest, mirror, state, trend
@@ -23,8 +23,7 @@ DRAIN = {"availableNow": True}
 
 @pytest.fixture()
 def work(spark):
-    base = spark.conf.get("spark.checkpoint.dir")
-    return tempfile.mkdtemp(prefix="stream-", dir=base)
+    return run_dir(spark, "stream-test")
 
 
 def _parts(df, column, pieces):
