@@ -88,7 +88,8 @@ def _enrich(tables: StarTables, family: str, columns: Sequence[str]) -> DataFram
 
 
 def _family_measures(tables: StarTables, family: str, by: list[str], slicers: dict[str, list]) -> DataFrame:
-    own = {c: v for c, v in slicers.items() if c in tables.fact(family).columns or c in RELATED[family]}
+    # An empty list means no slicer on that attribute.
+    own = {c: v for c, v in slicers.items() if v and (c in tables.fact(family).columns or c in RELATED[family])}
     fact = _enrich(tables, family, [*by, *own])
     for c, values in own.items():
         fact = fact.where(in_exact(c, values) if values and isinstance(values[0], str) else F.col(c).isin(values))
