@@ -13,10 +13,12 @@ readings within the watermark delay, so state stays small however long the histo
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from datetime import datetime
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -120,7 +122,12 @@ def _follow_runs(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def duration_alerts(readings: DataFrame, watermark: str = STREAM_WATERMARK) -> DataFrame:
-    """Live duration alerts over a stream of :func:`duration_readings`; one alert per qualifying run."""
+    """Live duration alerts over a stream of :func:`duration_readings`; one alert per qualifying run.
+
+    The state function runs in Python workers; this module is shipped with it by value, so the workers do
+    not need the package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return (readings.withWatermark("timestamp", watermark).groupBy("entity_type", "entity_id")
             .applyInPandasWithState(_follow_runs, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
