@@ -717,4 +717,7 @@ def table_catalog(spark: SparkSession, root: str) -> DataFrame:
 def hauling_preview_sql(spark: SparkSession, root: str) -> DataFrame:
     """Ten newest hauling readings read through SQL over the registered view."""
     lake_ops.register_views(open_lake(spark, root), ["hauling_events"])
-    return spark.sql("SELECT * FROM hauling_events ORDER BY timestamp DESC, truck_id, latitude, longitude LIMIT 10")
+    return spark.sql(
+        "SELECT * FROM hauling_events ORDER BY timestamp DESC, truck_id NULLS FIRST, latitude NULLS FIRST, "
+        "longitude NULLS FIRST, speed_kmh NULLS FIRST, payload_ton NULLS FIRST, status NULLS FIRST, "
+        "route NULLS FIRST, cycle_phase NULLS FIRST LIMIT 10")
