@@ -54,7 +54,7 @@ def recompute_eta(barge: DataFrame) -> DataFrame:
     return out.withColumn("eta_gap_seconds", gap)
 
 
-def _checks(table: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+def _count_failures(table: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
     counts = df.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in checks.items()])
     stack = ", ".join(f"'{n}', `{n}`" for n in checks)
     return counts.selectExpr(f"stack({len(checks)}, {stack}) as (check_name, failing_rows)").select(
@@ -81,7 +81,7 @@ def event_quality_report(hauling: DataFrame, stockpile: DataFrame, barge: DataFr
     h = _known(hauling, "truck_id", dim_truck, "truck_id", "_truck_ok")
     h = _known(h, "route", dim_route, "route_name", "_route_ok")
     lat, lon = F.col("latitude"), F.col("longitude")
-    hauling_checks = _checks("hauling_events", h, {
+    hauling_checks = _count_failures("hauling_events", h, {
         "unknown_truck": ~F.col("_truck_ok"),
         "unknown_route": F.col("route").isNotNull() & ~F.col("_route_ok"),
         "bad_status": F.col("status").isNotNull() & ~in_exact("status", HAULING_STATUSES),
@@ -91,7 +91,7 @@ def event_quality_report(hauling: DataFrame, stockpile: DataFrame, barge: DataFr
     })
     s = _known(stockpile, "stockpile_id", dim_stockpile, "stockpile_id", "_pile_ok")
     lv, tons, cap = F.col("level_percentage"), F.col("estimated_tonnage"), F.col("max_capacity_ton")
-    stock_checks = _checks("stockpile_events", s, {
+    stock_checks = _count_failures("stockpile_events", s, {
         "unknown_stockpile": ~F.col("_pile_ok"),
         "bad_level": lv.isNull() | (lv < 0) | (lv > 100),
         "bad_tonnage": tons.isNull() | lv.isNull() | cap.isNull() | (F.abs(tons - lv / 100 * cap) > 1),
@@ -99,7 +99,7 @@ def event_quality_report(hauling: DataFrame, stockpile: DataFrame, barge: DataFr
     b = _known(barge, "barge_id", dim_barge, "barge_id", "_barge_ok")
     b = _known(b, "jetty_id", dim_jetty, "jetty_id", "_jetty_ok")
     target = F.col("target_tonnage")
-    barge_checks = _checks("barge_loading_events", b, {
+    barge_checks = _count_failures("barge_loading_events", b, {
         "unknown_barge": ~F.col("_barge_ok"),
         "unknown_jetty": F.col("jetty_id").isNull() | ~F.col("_jetty_ok"),
         "bad_status": ~in_exact("status", BARGE_STATUSES),
