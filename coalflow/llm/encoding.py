@@ -7,7 +7,9 @@ which makes encoding several times cheaper than passing whole texts.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,12 @@ import pyarrow.compute
 # A worker's word table starts afresh beyond this many words; results do not depend on it.
 TABLE_WORDS = 600_000
 # Batches are encoded in slices of about this many characters, so memory does not follow the batch size.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
+
+_CODES = np.arange(256)
+_IS_SPACE = (_CODES == 32) | ((_CODES >= 9) & (_CODES <= 13))
+_IS_STOP = (_CODES == ord(",")) | (_CODES == ord("."))
+_IS_ALNUM = np.array([chr(code).isalnum() and code < 128 for code in range(256)])
 
 
 class _Words(dict):
@@ -35,6 +42,7 @@ class WordEncoder:
     """Encodes texts with the tokenizer file at ``path``; special tokens are never added."""
 
     def __init__(self, path: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -42,50 +50,31 @@ class WordEncoder:
 
     def _reset(self) -> None:
         self.words = _Words()
-        self.cores: dict[str, np.ndarray] = {}
         self.ids = np.empty(0, np.uint32)
         self.starts = np.empty(0, np.int64)
         self.counts = np.empty(0, np.int64)
 
     def _encode_pending(self) -> None:
-        """Encode the waiting words.  ``word`` , ``Word`` and ``word,`` share one call of the tokenizer: it
-        ignores case, and a final comma or full stop after a letter or digit is always a token of its own."""
         pending, self.words.pending = self.words.pending, []
-        if not pending:
-            return
-        split = []
-        for raw in pending:
-            word, tail = raw.decode(), ""
-            if word.isascii():
-                word = word.lower()
-                if len(word) > 1 and word[-1] in ",." and word[-2].isalnum():
-                    word, tail = word[:-1], word[-1]
-            split.append((word, tail))
-        unknown = list(dict.fromkeys(part for pair in split for part in pair if part not in self.cores))
-        for part, coded in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self.cores[part] = np.array(coded.ids, np.uint32)
-        coded = [part for pair in split for part in (self.cores[pair[0]], self.cores[pair[1]])]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded)).reshape(-1, 2).sum(1)
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.counts = np.concatenate([self.counts, sizes])
-        self.ids = np.concatenate([self.ids, *coded])
+        if pending:
+            coded = [c.ids for c in self.tokenizer.encode_batch_fast(list(map(bytes.decode, pending)), add_special_tokens=False)]
+            sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+            self.counts = np.concatenate([self.counts, sizes])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, sizes.sum())])
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by ``end_id``, and the bounds of each text within them."""
         if len(self.words) > TABLE_WORDS:
             self._reset()
-        rows, words_per_text = [], []
-        for text in texts:
-            found = list(map(self.words.__getitem__, (text or "").encode().split()))
-            rows.append(np.array(found, np.int64))
-            words_per_text.append(len(found))
+        words, words_before = _split(texts)
+        row = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        del words
         self._encode_pending()
-        row = np.concatenate([np.empty(0, np.int64), *rows])
         sizes = self.counts[row]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         source = np.repeat(self.starts[row] - ends[:-1], sizes) + np.arange(ends[-1])
-        text_ends = ends[np.cumsum(words_per_text)]
-        bounds = np.concatenate([[0], text_ends + np.arange(1, len(texts) + 1)])
+        bounds = ends[words_before] + np.arange(len(texts) + 1)
         ids = np.full(bounds[-1], end_id, np.uint32)
         body = np.ones(len(ids), bool)
         body[bounds[1:] - 1] = False
@@ -93,6 +82,29 @@ class WordEncoder:
         return ids, bounds
 
 
+def _split(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
+    """Words of all texts, and how many come before each text's start and after the last.
+
+    ``word``, ``Word`` and ``word,`` share one table entry: the tokenizer ignores case, and a comma or full
+    stop between an ASCII letter or digit and white space is always a token of its own.
+    """
+    coded = [(text or "").encode() for text in texts]
+    data = b"\n".join(coded) + b"\n"
+    if b"\xcc" not in data and b"\xcd" not in data:  # a combining accent can join differently after lowering
+        data = data.lower()
+    chars = np.frombuffer(data, np.uint8)
+    stops = np.flatnonzero(_IS_STOP[chars])
+    stops = stops[(stops > 0) & _IS_ALNUM[chars[stops - 1]] & _IS_SPACE[chars[np.minimum(stops + 1, len(chars) - 1)]]]
+    text_starts = np.cumsum([0, *(len(c) + 1 for c in coded)])
+    text_starts += np.searchsorted(stops, text_starts)
+    chars = np.insert(chars, stops, 32)
+    space = _IS_SPACE[chars]
+    word_starts = np.flatnonzero(~space[1:] & space[:-1]) + 1
+    if not space[0]:
+        word_starts = np.concatenate([[0], word_starts])
+    return chars.tobytes().split(), np.searchsorted(word_starts, text_starts)
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordEncoder:
     """The worker's encoder for a tokenizer file, kept between tasks."""
