@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coalflow.llm.exact_copies import mark_copies
 from coalflow.llm.packing import pack_documents
+from coalflow.llm.quality import score_quality
 from coalflow.llm.token_files import read_token_files, write_token_files
+from coalflow.llm.toxicity import score_toxicity
 from coalflow.session import run_dir
 
 
@@ -41,3 +43,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 2048 tokens, with a digest of each piece."""
     return pack_documents(_table(spark, root, "documents"), word_tokenizer()).selectExpr(
         "doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document."""
+    return score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document."""
+    return score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))

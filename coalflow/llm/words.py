@@ -63,9 +63,16 @@ class Words:
         self.kinds = kind[self.starts]
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(_WEIGHTS[data] * _powers(_BASE, size), out=sums[1:])
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * _powers(_BASE_INVERSE, size + 1)[self.starts])
+        self._sums, self._scales = sums, _powers(_BASE_INVERSE, size + 1)[self.starts]
+        self.hashes = mix((sums[self.ends] - sums[self.starts]) * self._scales)
         self.bounds = np.searchsorted(self.starts, offsets)
 
+    def beginnings(self, length: int) -> np.ndarray:
+        """Hashes of the words' first ``length`` bytes, apart from those of words; 0 for words not longer."""
+        longer = (self.ends - self.starts > length) & (self.kinds == LETTER)
+        stops = np.where(longer, self.starts + length, self.starts)
+        return np.where(longer, mix((self._sums[stops] - self._sums[self.starts]) * self._scales + np.uint64(length)), 0)
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array and each text's bounds in them; a null text is empty."""
