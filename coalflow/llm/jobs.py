@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coalflow.llm.exact_copies import mark_copies
 from coalflow.llm.packing import pack_documents
+from coalflow.llm.pseudonyms import pseudonymize
 from coalflow.llm.quality import score_quality
 from coalflow.llm.token_files import read_token_files, write_token_files
 from coalflow.llm.toxicity import score_toxicity
@@ -53,3 +54,12 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document."""
     return score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+# Keep the real key in a secret store; this one makes runs over test data repeatable.
+PSEUDONYM_KEY = "coalflow-example-key"
+
+
+def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by linked pseudonyms."""
+    return pseudonymize(_table(spark, root, "documents"), PSEUDONYM_KEY)
