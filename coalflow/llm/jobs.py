@@ -10,6 +10,7 @@ from coalflow.llm.exact_copies import mark_copies
 from coalflow.llm.packing import pack_documents
 from coalflow.llm.pseudonyms import pseudonymize
 from coalflow.llm.quality import score_quality
+from coalflow.llm.repeated_lines import remove_repeated_lines
 from coalflow.llm.token_files import read_token_files, write_token_files
 from coalflow.llm.toxicity import score_toxicity
 from coalflow.session import run_dir
@@ -63,3 +64,8 @@ PSEUDONYM_KEY = "coalflow-example-key"
 def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced by linked pseudonyms."""
     return pseudonymize(_table(spark, root, "documents"), PSEUDONYM_KEY)
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without lines that repeat an earlier line exactly or nearly."""
+    return remove_repeated_lines(_table(spark, root, "documents"))

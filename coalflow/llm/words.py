@@ -61,17 +61,20 @@ class Words:
         words = kind[starts] != SPACE if size else np.zeros(0, bool)
         self.starts, self.ends = starts[words], ends[words]
         self.kinds = kind[self.starts]
-        sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_WEIGHTS[data] * _powers(_BASE, size), out=sums[1:])
-        self._sums, self._scales = sums, _powers(_BASE_INVERSE, size + 1)[self.starts]
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * self._scales)
+        self._sums = np.zeros(size + 1, np.uint64)
+        np.cumsum(_WEIGHTS[data] * _powers(_BASE, size), out=self._sums[1:])
+        self._scales = _powers(_BASE_INVERSE, size + 1)
+        self.hashes = self.span_hashes(self.starts, self.ends)
         self.bounds = np.searchsorted(self.starts, offsets)
 
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray, form: np.ndarray | int = 0) -> np.ndarray:
+        """Hashes of any spans of the bytes; equal for equal bytes (but for case) and an equal ``form``."""
+        return mix((self._sums[ends] - self._sums[starts]) * self._scales[starts] + np.uint64(form))
+
     def beginnings(self, length: int) -> np.ndarray:
         """Hashes of the words' first ``length`` bytes, apart from those of words; 0 for words not longer."""
         longer = (self.ends - self.starts > length) & (self.kinds == LETTER)
-        stops = np.where(longer, self.starts + length, self.starts)
-        return np.where(longer, mix((self._sums[stops] - self._sums[self.starts]) * self._scales + np.uint64(length)), 0)
+        return np.where(longer, self.span_hashes(self.starts, np.where(longer, self.starts + length, self.starts), length), 0)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
