@@ -11,6 +11,7 @@ from coalflow.llm.packing import pack_documents
 from coalflow.llm.pseudonyms import pseudonymize
 from coalflow.llm.quality import score_quality
 from coalflow.llm.repeated_lines import remove_repeated_lines
+from coalflow.llm.similar_documents import group_similar
 from coalflow.llm.token_files import read_token_files, write_token_files
 from coalflow.llm.toxicity import score_toxicity
 from coalflow.session import run_dir
@@ -69,3 +70,8 @@ def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without lines that repeat an earlier line exactly or nearly."""
     return remove_repeated_lines(_table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of documents that share four fifths of their word shingles."""
+    return group_similar(_table(spark, root, "documents"))

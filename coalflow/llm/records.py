@@ -30,19 +30,19 @@ def deal(keys: np.ndarray, records: np.ndarray, buckets: int) -> pa.RecordBatch:
         [pa.array(bucket[first].astype(np.int32)), pa.array(parts, pa.binary())], names=["bucket", "data"])
 
 
-def by_bucket(packed: DataFrame, kind: np.dtype, work: Callable[[np.ndarray], pa.RecordBatch | None], schema: str) -> DataFrame:
-    """Apply ``work`` to all records of each bucket, one bucket at a time."""
+def by_bucket(packed: DataFrame, kind: np.dtype, work: Callable[[np.ndarray, int], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Apply ``work`` to all records of each bucket and its number, one bucket at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, held = None, []
         for batch in batches:
             for bucket, data in zip(batch["bucket"].to_pylist(), batch["data"]):
                 if bucket != now and held:
-                    yield from work(np.frombuffer(b"".join(held), kind))
+                    yield from work(np.frombuffer(b"".join(held), kind), now)
                     held = []
                 now = bucket
                 held.append(data.as_py())
         if held:
-            yield from work(np.frombuffer(b"".join(held), kind))
+            yield from work(np.frombuffer(b"".join(held), kind), now)
 
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
 

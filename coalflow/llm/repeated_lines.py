@@ -133,7 +133,7 @@ def near_lines(texts: DataFrame, edits: int, least: int) -> DataFrame:
 
     pairs = materialize(by_bucket(
         texts.select("text").mapInArrow(index, PACKED_DDL), SEGMENT,
-        lambda records: meeting_pairs(records, edits), "one long, two long").distinct())
+        lambda records, bucket: meeting_pairs(records, edits), "one long, two long").distinct())
     wanted = spark.sparkContext.broadcast(key_filter(pairs.selectExpr("explode(array(one, two)) line")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
