@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from coalflow.llm.labels import held_out, sum_arrays, training_labels
 from coalflow.llm.words import BY_KIND, Words, mix, scan_words
 from coalflow.llm.workers import ship_package
-from coalflow.session import materialize
 
 ROW_BITS = 15
 WIDTH = 32
@@ -132,20 +131,19 @@ class Network:
         self.temperature = float(choices[int(np.argmin(losses))])
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 50_000) -> DataFrame:
-    """Score every document: ``doc_id``, ``held_out``, ``score`` (0 to 1, higher is better), ``predicted``.
+class Scorer:
+    """Word vectors and network together: scores for the texts of a batch."""
 
-    Word vectors cover all documents; the network is fitted on at most ``sample`` labelled ones outside the
-    test fold.  Only the text enters a score.  A null or empty text has no words and gets the network's score
-    for that; repeated rows get equal scores; without labels of both kinds every score is 0.5.
-    """
-    features = materialize(document_vectors(docs))
-    network = fit_network(features, labels, sample)
-    return apply_network(features, network, threshold)
+    def __init__(self, table: np.ndarray, network: Network | None) -> None:
+        self.table, self.network = table, network
 
+    def __call__(self, words: Words) -> np.ndarray:
+        known = pool(words, self.table)
+        return self.network.score(known.astype(np.float64)) if self.network else np.full(len(known), 0.5)
 
-def document_vectors(docs: DataFrame) -> DataFrame:
-    """Pooled word vectors of each document: ``doc_id``, ``features`` (32-bit floats as bytes)."""
+
+def fit_scorer(docs: DataFrame, labels: DataFrame, sample: int) -> Scorer:
+    """Word vectors of all documents, and the network fitted on at most ``sample`` labelled ones."""
     ship_package(docs.sparkSession)
     table = word_table(sum_arrays(docs, count_contexts, WIDTH << ROW_BITS))
     shared = docs.sparkSession.sparkContext.broadcast(table)
@@ -153,27 +151,43 @@ def document_vectors(docs: DataFrame) -> DataFrame:
     def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words in scan_words(batches, BY_KIND):
             rows = [row.tobytes() for row in pool(words, shared.value)]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(rows, pa.binary())], names=["doc_id", "features"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pooled, "doc_id long, features binary")
-
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["label"], pa.array(rows, pa.binary())], names=["doc_id", "label", "features"])
 
-def fit_network(features: DataFrame, labels: DataFrame, sample: int) -> Network | None:
-    """The network fitted on labelled documents, or None without labels of both kinds."""
     chosen = F.broadcast(training_labels(labels, "quality", sample))
-    rows = features.join(chosen, "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").select("features", "label").toPandas()
+    rows = (
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id")
+        .select("doc_id", "label", "text").mapInArrow(pooled, "doc_id long, label int, features binary")
+        .dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
+    )
     if rows["label"].nunique() < 2:
-        return None
+        return Scorer(table, None)
     known = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(-1, FEATURES).astype(np.float64)
-    return Network(known, rows["label"].to_numpy(np.float64))
+    return Scorer(table, Network(known, rows["label"].to_numpy(np.float64)))
 
 
-def apply_network(features: DataFrame, network: Network | None, threshold: float) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 50_000) -> DataFrame:
+    """Score every document: ``doc_id``, ``held_out``, ``score`` (0 to 1, higher is better), ``predicted``.
+
+    Word vectors cover all documents; the network is fitted on at most ``sample`` labelled ones outside the
+    test fold.  Only the text enters a score.  A null or empty text has no words and gets the network's score
+    for that; repeated rows get equal scores; without labels of both kinds every score is 0.5.
+    """
+    scorer = docs.sparkSession.sparkContext.broadcast(fit_scorer(docs, labels, sample))
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known = np.frombuffer(b"".join(batch["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
-            scores = network.score(known) if network else np.full(len(known), 0.5)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], names=["doc_id", "score"])
+        for part, words in scan_words(batches, BY_KIND):
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(scorer.value(words))], names=["doc_id", "score"])
 
-    return features.mapInArrow(scored, "doc_id long, score double").select(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(scored, "doc_id long, score double").select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 50_000) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``threshold``, as they are."""
+    scorer = docs.sparkSession.sparkContext.broadcast(fit_scorer(docs, labels, sample))
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words in scan_words(batches, BY_KIND):
+            yield part.filter(pa.array(scorer.value(words) >= threshold))
+
+    return docs.mapInArrow(good, docs.schema)
