@@ -41,5 +41,4 @@ def sum_arrays(docs: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.n
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
 
     parts = docs.select("text").mapInArrow(counted, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
-    depth = 2 if parts.getNumPartitions() <= 1000 else 3
-    return parts.treeReduce(np.add, depth) if parts.getNumPartitions() else np.zeros(size)
+    return parts.treeReduce(np.add, 3) if parts.getNumPartitions() else np.zeros(size)

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from coalflow.llm.words import mix
 
 PACKED_DDL = "bucket int, data binary"
-FILTER_BITS = 26
+FILTER_BITS = 25
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets for packed records: a few for each shuffle partition, so that one holds little at a time."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Buckets for packed records: one for each shuffle partition."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def deal(keys: np.ndarray, records: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -58,7 +58,7 @@ def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
-    """A Bloom filter of the only column, a long.  Its size is fixed at 8 MB, so it can be broadcast whatever
+    """A Bloom filter of the only column, a long.  Its size is fixed at 4 MB, so it can be broadcast whatever
     the number of keys; with very many keys it lets more others pass."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = np.zeros(1 << FILTER_BITS, bool)
@@ -69,4 +69,4 @@ def key_filter(keys: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())], names=["bits"])
 
     parts = keys.mapInArrow(fill, "bits binary").rdd.map(lambda row: np.frombuffer(row.bits, np.uint8))
-    return parts.treeReduce(np.bitwise_or, 2)
+    return parts.treeReduce(np.bitwise_or, 3)
