@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from coalflow.llm.exact_copies import mark_copies
+from coalflow.llm.nearest_vectors import nearest
 from coalflow.llm.packing import pack_documents
+from coalflow.llm.piece_dropout import encode_varied
 from coalflow.llm.pseudonyms import pseudonymize
 from coalflow.llm.quality import score_quality
 from coalflow.llm.repeated_lines import remove_repeated_lines
@@ -75,3 +77,15 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of documents that share four fifths of their word shingles."""
     return group_similar(_table(spark, root, "documents"))
+
+
+def varied_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in varied pieces, with digests of the ids and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_varied(_table(spark, root, "documents"), model).selectExpr(
+        "doc_id", "n_pieces", "crc32(ids) ids_crc32", "sha2(text, 256) text_sha256")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest(_table(spark, root, "embeddings"))
