@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coalflow.llm.records import merge_arrays
+
 FOLDS = 5
 
 
@@ -34,11 +36,11 @@ def training_labels(labels: DataFrame, name: str, limit: int) -> DataFrame:
 def sum_arrays(docs: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
     """Sum over all partitions of the fixed-size array that ``count`` makes of each one's rows.
 
-    The arrays are added pairwise on the executors, so neither a task nor the driver holds more than a few.
+    The arrays are added on the executors, so neither a task nor the driver holds more than two.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = count(batches).astype(np.float64)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
 
     parts = docs.select("text").mapInArrow(counted, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
-    return parts.treeReduce(np.add, 3) if parts.getNumPartitions() else np.zeros(size)
+    return merge_arrays(parts, np.add) if parts.getNumPartitions() else np.zeros(size)

@@ -139,7 +139,7 @@ class Scorer:
 
     def __call__(self, words: Words) -> np.ndarray:
         known = pool(words, self.table)
-        return self.network.score(known.astype(np.float64)) if self.network else np.full(len(known), 0.5)
+        return self.network.score(known).astype(np.float64) if self.network else np.full(len(known), 0.5)
 
 
 def fit_scorer(docs: DataFrame, labels: DataFrame, sample: int) -> Scorer:
@@ -157,15 +157,16 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, sample: int) -> Scorer:
     rows = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id")
         .select("doc_id", "label", "text").mapInArrow(pooled, "doc_id long, label int, features binary")
-        .dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
+        .dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow()
     )
-    if rows["label"].nunique() < 2:
+    labelled = rows["label"].to_numpy().astype(np.float32)
+    if len(np.unique(labelled)) < 2:
         return Scorer(table, None)
-    known = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(-1, FEATURES).astype(np.float64)
-    return Scorer(table, Network(known, rows["label"].to_numpy(np.float64)))
+    known = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
+    return Scorer(table, Network(known, labelled))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 50_000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 20_000) -> DataFrame:
     """Score every document: ``doc_id``, ``held_out``, ``score`` (0 to 1, higher is better), ``predicted``.
 
     Word vectors cover all documents; the network is fitted on at most ``sample`` labelled ones outside the
@@ -182,7 +183,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sa
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 50_000) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample: int = 20_000) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``threshold``, as they are."""
     scorer = docs.sparkSession.sparkContext.broadcast(fit_scorer(docs, labels, sample))
 

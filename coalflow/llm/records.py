@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from coalflow.llm.words import mix
@@ -47,6 +49,13 @@ def by_bucket(packed: DataFrame, kind: np.dtype, work: Callable[[np.ndarray, int
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
 
 
+def merge_arrays(parts: RDD, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """One array from one per partition, merged in two steps on the executors; the driver gets the result only."""
+    groups = max(1, math.isqrt(parts.getNumPartitions()))
+    some = parts.mapPartitionsWithIndex(lambda number, arrays: ((number % groups, array) for array in arrays)).reduceByKey(merge, groups)
+    return some.map(lambda pair: (0, pair[1])).reduceByKey(merge, 1).values().collect()[0]
+
+
 def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key may be in the set; never false for one that is."""
     hashed = mix(keys.astype(np.uint64))
@@ -69,4 +78,4 @@ def key_filter(keys: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())], names=["bits"])
 
     parts = keys.mapInArrow(fill, "bits binary").rdd.map(lambda row: np.frombuffer(row.bits, np.uint8))
-    return parts.treeReduce(np.bitwise_or, 3)
+    return merge_arrays(parts, np.bitwise_or)

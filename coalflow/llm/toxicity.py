@@ -211,10 +211,10 @@ def fit_model(docs: DataFrame, labels: DataFrame, restorer: Restorer, sample: in
     without documents of both kinds in each half."""
     chosen = F.broadcast(training_labels(labels, "toxic", sample))
     rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id")
-            .dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas())
-    toxic = rows["label"].to_numpy(bool)
+            .dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow())
+    toxic = rows["label"].to_numpy().astype(bool)
     texts = [words for text in rows["text"]
-             for _, words in restored_words(iter([pa.RecordBatch.from_pydict({"text": pa.array([text], pa.string())})]), restorer)]
+             for _, words in restored_words(iter([pa.RecordBatch.from_pydict({"text": pa.array([text.as_py()], pa.string())})]), restorer)]
     half = np.arange(len(toxic)) % 2 == 0
     if any(len(set(toxic[part].tolist())) < 2 for part in (half, ~half)):
         return None
