@@ -21,8 +21,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = both.groupBy("one").agg(F.min("two").alias("two")).select("one", F.least("one", "two").alias("least"))
         tied = both.join(least, "one").select(F.col("two").alias("one"), F.col("least").alias("two"))
         held = materialize(_directed(tied.union(least)))
-        # Done when every edge leads to a node that leads nowhere.
-        if held.join(held.select(F.col("one").alias("two")), "two", "left_semi").isEmpty():
+        # Done when every node has one edge at most, to a node that has none.
+        further = held.join(held.select(F.col("one").alias("two")), "two", "left_semi").select("one")
+        forked = held.groupBy("one").agg(F.count("*").alias("edges")).where("edges > 1").select("one")
+        if further.union(forked).isEmpty():
             break
     roots = held.select(F.col("two").alias("node")).distinct()
     return held.toDF("node", "component").union(roots.select("node", F.col("node").alias("component")))

@@ -43,4 +43,4 @@ def sum_arrays(docs: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.n
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
 
     parts = docs.select("text").mapInArrow(counted, "total binary").rdd.map(lambda row: np.frombuffer(row.total))
-    return merge_arrays(parts, np.add) if parts.getNumPartitions() else np.zeros(size)
+    return merge_arrays(parts, np.add, np.zeros(size))

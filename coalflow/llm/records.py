@@ -49,11 +49,12 @@ def by_bucket(packed: DataFrame, kind: np.dtype, work: Callable[[np.ndarray, int
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
 
 
-def merge_arrays(parts: RDD, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """One array from one per partition, merged in two steps on the executors; the driver gets the result only."""
+def merge_arrays(parts: RDD, merge: Callable[[np.ndarray, np.ndarray], np.ndarray], none: np.ndarray) -> np.ndarray:
+    """One array from one per partition, merged in two steps on the executors; the driver gets the result only.
+    A table without partitions gives ``none``."""
     groups = max(1, math.isqrt(parts.getNumPartitions()))
     some = parts.mapPartitionsWithIndex(lambda number, arrays: ((number % groups, array) for array in arrays)).reduceByKey(merge, groups)
-    return some.map(lambda pair: (0, pair[1])).reduceByKey(merge, 1).values().collect()[0]
+    return next(iter(some.map(lambda pair: (0, pair[1])).reduceByKey(merge, 1).values().collect()), none)
 
 
 def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -78,4 +79,4 @@ def key_filter(keys: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())], names=["bits"])
 
     parts = keys.mapInArrow(fill, "bits binary").rdd.map(lambda row: np.frombuffer(row.bits, np.uint8))
-    return merge_arrays(parts, np.bitwise_or)
+    return merge_arrays(parts, np.bitwise_or, np.zeros(1 << (FILTER_BITS - 3), np.uint8))

@@ -69,7 +69,7 @@ def segment_bounds(lengths: np.ndarray, number: int, segments: int) -> tuple[np.
 def line_segments(lines: Words, chosen: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
     """Segments and probes of the chosen lines: their full hashes and their records."""
     starts, lengths = lines.starts[chosen], (lines.ends - lines.starts)[chosen]
-    sums = np.concatenate([[0], np.cumsum(_LANE[lines.data])]).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LANE[lines.data])])
     counts = (sums[lines.ends[chosen]] - sums[starts]).astype(np.uint32)
     names = lines.hashes[chosen] & ~np.uint64(1)
     hashes, records = [], []

@@ -58,7 +58,7 @@ class Shingles:
         self.counts = np.array([len(h) for h in held], np.int64)
         self.values = np.concatenate([np.empty(0, np.uint64), *held])
         self.bounds = np.concatenate([[0], np.cumsum(self.counts)])
-        sums = np.concatenate([[0], np.cumsum(mix(self.values + np.uint64(size)))]).astype(np.uint64)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.values + np.uint64(size)))])
         self.sets = np.where(self.counts > 0, mix(np.diff(sums[self.bounds]) + self.counts.astype(np.uint64)), 0)
 
 

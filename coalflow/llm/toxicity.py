@@ -128,7 +128,7 @@ def disguised_spans(data: np.ndarray) -> list[tuple[int, int]]:
     nearest = np.unique(np.searchsorted(spaces, places))
     spans = np.stack([spaces[nearest - 1] + 1, spaces[nearest]], 1)
 
-    alone = (letter | stand_in)[1:-1] & space[:-2] & space[2:]
+    alone = (letter | stand_in)[1:-1] & space[:-2] & ~(letter | stand_in)[2:]
     runs = np.flatnonzero(alone[:-4] & alone[2:-2] & alone[4:])
     if len(runs):
         breaks = np.flatnonzero(np.diff(runs) != 2)
