@@ -13,8 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact type for measurements: readings carry at most a few decimals and stay far below 10**20.
-EXACT = "decimal(28,8)"
+# Exact type for measurements: a few decimals, and room for readings up to 10**30 from a broken sensor.
+EXACT = "decimal(38,8)"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND

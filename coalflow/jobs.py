@@ -20,8 +20,8 @@ from coalflow.operators.parallel import spread_if_narrow
 from coalflow.operators.runs import barge_loads as _barge_loads
 from coalflow.operators.runs import reading_change as _reading_change
 from coalflow.operators.runs import state_runs
-from coalflow.plans import alerts, analyses, dashboard, explore, measures, network, quality, reports, star
-from coalflow.session import run_dir, use_utc
+from coalflow.plans import alerts, analyses, dashboard, explore, measures, network, quality, reports, requests, star
+from coalflow.session import job_dir, run_dir, use_utc
 from coalflow.sources import lake as lake_ops
 from coalflow.sources import telemetry
 from coalflow.sources.tables import EVENT_TABLES, Lake
@@ -238,28 +238,28 @@ def _calendar(spark: SparkSession) -> DataFrame:
 
 def build_fact_hauling(spark: SparkSession, root: str) -> DataFrame:
     """Writes fact_hauling partitioned by date_key, replacing any previous version, and reads it back."""
-    out = f"{run_dir(spark, 'fact_hauling')}/fact_hauling"
+    out = f"{job_dir(spark, 'fact_hauling', root)}/fact_hauling"
     fact = star.fact_hauling(open_lake(spark, root).hauling)
     lake_ops.overwrite_table(fact, out, partition_by="date_key")
     return spark.read.parquet(out).select(*fact.columns)
 
 
 def build_fact_stockpile(spark: SparkSession, root: str) -> DataFrame:
-    out = f"{run_dir(spark, 'fact_stockpile')}/fact_stockpile"
+    out = f"{job_dir(spark, 'fact_stockpile', root)}/fact_stockpile"
     fact = star.fact_stockpile(open_lake(spark, root).stockpile)
     lake_ops.overwrite_table(fact, out, partition_by="date_key")
     return spark.read.parquet(out).select(*fact.columns)
 
 
 def build_fact_barge_loading(spark: SparkSession, root: str) -> DataFrame:
-    out = f"{run_dir(spark, 'fact_barge_loading')}/fact_barge_loading"
+    out = f"{job_dir(spark, 'fact_barge_loading', root)}/fact_barge_loading"
     fact = star.fact_barge_loading(open_lake(spark, root).barge)
     lake_ops.overwrite_table(fact, out, partition_by="date_key")
     return spark.read.parquet(out).select(*fact.columns)
 
 
 def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    return star.build_star_schema(open_lake(spark, root), run_dir(spark, "star"), REPLAY_AS_OF)
+    return star.build_star_schema(open_lake(spark, root), job_dir(spark, "star", root), REPLAY_AS_OF)
 
 
 def star_join_hauling(spark: SparkSession, root: str) -> DataFrame:
@@ -570,7 +570,7 @@ def ingest_telemetry_batch(spark: SparkSession, root: str) -> DataFrame:
     """Lands good messages in the three event tables, quarantines bad ones, and returns per-message validity."""
     out = run_dir(spark, "ingest")
     parsed = telemetry.parse_messages(spread_if_narrow(open_lake(spark, root).messages))
-    telemetry.land_messages(parsed, out)
+    telemetry.land_messages(parsed, out).write.parquet(f"{out}/message_counts")
     return spark.read.parquet(f"{out}/{telemetry.VALIDITY}")
 
 
@@ -582,22 +582,25 @@ def export_events_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrites the event tables without old rows, writes the table ``removed_rows`` beside them, and returns
+    the rows kept per day."""
     lake = open_lake(spark, root)
-    kept, _removed = lake_ops.apply_retention({t: lake.table(t) for t in EVENT_TABLES}, run_dir(spark, "retention"),
-                                              RETENTION_AS_OF)
+    out = job_dir(spark, "retention", root)
+    kept, removed = lake_ops.apply_retention({t: lake.table(t) for t in EVENT_TABLES}, out, RETENTION_AS_OF)
+    removed.write.mode("overwrite").parquet(f"{out}/removed_rows")
     return kept
 
 
 # ---- streams ----
-# Each stream job drains what has landed (``availableNow``) into a fresh folder, then returns the result
-# read back.  Live deployments start the same queries with a processing-time trigger.
+# Each stream job drains what has landed (``availableNow``) and returns the result read back.  Its folder is
+# the same for every run over one source, so a later run continues after the rows already taken.  Live deployments start the same queries with a processing-time trigger.
 
 DRAIN = {"availableNow": True}
 STREAM_AS_OF = datetime(2025, 6, 15, 0, 0, tzinfo=timezone.utc)
 
 
 def ingest_telemetry_stream(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "ingest_stream")
+    out = job_dir(spark, "ingest_stream", root)
     query = ingest_stream.start_ingest(open_lake(spark, root).stream("telemetry_messages"), f"{out}/tables",
                                        f"{out}/checkpoint", trigger=DRAIN)
     query.awaitTermination()
@@ -605,7 +608,7 @@ def ingest_telemetry_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def maintain_current_state(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "current_state")
+    out = job_dir(spark, "current_state", root)
     lake = open_lake(spark, root)
     query = state_stream.start_current_state(
         lake.stream("hauling_events"), lake.stream("stockpile_events"), lake.stream("barge_loading_events"),
@@ -615,7 +618,7 @@ def maintain_current_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mirror_events_to_lake(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "mirror")
+    out = job_dir(spark, "mirror", root)
     lake = open_lake(spark, root)
     paths = {}
     for table in EVENT_TABLES:
@@ -626,15 +629,16 @@ def mirror_events_to_lake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_trend(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "trend")
-    query = trend_stream.start_trend(open_lake(spark, root).stream("hauling_events"), STREAM_AS_OF, f"{out}/trend",
+    out = job_dir(spark, "trend", root)
+    lake = open_lake(spark, root)
+    query = trend_stream.start_trend(lake.stream("hauling_events"), STREAM_AS_OF, f"{out}/trend",
                                      f"{out}/checkpoint", trigger=DRAIN)
     query.awaitTermination()
-    return trend_stream.published_trend(spark, f"{out}/trend")
+    return trend_stream.trend_so_far(lake.hauling, STREAM_AS_OF, f"{out}/trend")
 
 
 def stream_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "rule_alerts")
+    out = job_dir(spark, "rule_alerts", root)
     query = alert_stream.start_rule_alerts(open_lake(spark, root).stream("stockpile_events"), RULES_SINCE,
                                            f"{out}/alerts", f"{out}/checkpoint", trigger=DRAIN)
     query.awaitTermination()
@@ -721,3 +725,38 @@ def hauling_preview_sql(spark: SparkSession, root: str) -> DataFrame:
         "SELECT * FROM hauling_events ORDER BY timestamp DESC, truck_id NULLS FIRST, latitude NULLS FIRST, "
         "longitude NULLS FIRST, speed_kmh NULLS FIRST, payload_ton NULLS FIRST, status NULLS FIRST, "
         "route NULLS FIRST, cycle_phase NULLS FIRST LIMIT 10")
+
+
+def asset_lookup(spark: SparkSession, root: str) -> DataFrame:
+    lake = open_lake(spark, root)
+    return requests.asset_lookup({kind: lake.table(f"dim_{kind}") for kind in requests.ASSETS})
+
+
+def report_level_vs_temperature(spark: SparkSession, root: str) -> DataFrame:
+    return requests.level_vs_temperature(open_lake(spark, root).stockpile)
+
+
+def sliced_hauling_page(spark: SparkSession, root: str) -> DataFrame:
+    lake = open_lake(spark, root)
+    return requests.hauling_page(lake.hauling, lake.dim_truck, lake.dim_route)
+
+
+def sliced_shipping_kpis(spark: SparkSession, root: str) -> DataFrame:
+    lake = open_lake(spark, root)
+    return requests.shipping_page(lake.barge, lake.dim_barge, lake.dim_jetty)
+
+
+def standstill_causes(spark: SparkSession, root: str) -> DataFrame:
+    lake = open_lake(spark, root)
+    return requests.standstill_causes(lake.hauling, lake.dim_route)
+
+
+def shift_summary(spark: SparkSession, root: str) -> DataFrame:
+    lake = open_lake(spark, root)
+    return requests.shift_summary(lake.hauling, lake.stockpile, lake.barge)
+
+
+def create_event_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Creates the three event tables in a database of their own, loads the landed rows the first time, and
+    lists their columns."""
+    return lake_ops.create_event_tables(open_lake(spark, root), job_dir(spark, "event_tables", root))

@@ -203,16 +203,9 @@ def distance_cycle_correlation(trips_with_cycles: DataFrame, dim_route: DataFram
     ).select("route_id", "route_name", "distance_km",
              (F.col("_sum").cast("double") / F.col("_n")).alias("avg_cycle_time"))
     x, y = F.col("distance_km"), F.col("avg_cycle_time")
-    have = routes.where(y.isNotNull())
-    stats = have.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"), F.sum(x * x).alias("sxx"),
-        F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"),
-    )
-    n = F.col("n").cast("double")
-    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
-    r = F.when((F.col("n") < 2) | (vx <= 0) | (vy <= 0), F.lit(None).cast("double")).otherwise(cov / F.sqrt(vx * vy))
+    stats = routes.where(x.isNotNull() & y.isNotNull()).agg(
+        F.covar_pop(x, y).alias("both"), (F.stddev_pop(x) * F.stddev_pop(y)).alias("each"), ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("vary"))
+    r = F.when(F.col("vary"), F.col("both") / F.nullif("each", F.lit(0.0)))  # without variation there is no correlation
     return routes.crossJoin(stats.select(r.alias("pearson_r")))
 
 
@@ -349,7 +342,8 @@ def whatif_loading_rate(barge: DataFrame, as_of: datetime | str, gain: float = 0
     latest = latest_per_key(barge, "barge_id", as_of)
     rate = F.col("loading_rate_tph")
     rows = latest.where((F.col("status") == "loading") & (rate > 0))
-    remaining = F.greatest(F.lit(0.0), F.col("target_tonnage") - F.col("loaded_tonnage"))
+    missing = F.col("target_tonnage") - F.col("loaded_tonnage")
+    remaining = F.when(missing.isNotNull(), F.greatest(F.lit(0.0), missing))
     out = rows.select("barge_id", remaining.alias("remaining_ton"), "loading_rate_tph")
     return out.select(
         "*",

@@ -42,10 +42,11 @@ def recompute_eta(barge: DataFrame) -> DataFrame:
     """Each barge reading's expected completion recomputed from tonnage and rate, against the stored one.
 
     ETA = timestamp + max(0, target - loaded) / rate hours, using 900 t/h when the rate is not positive,
-    truncated to the microsecond.
+    truncated to the microsecond; null when the target or the loaded tonnage is null.
     """
     rate = F.when(F.col("loading_rate_tph") > 0, F.col("loading_rate_tph")).otherwise(F.lit(DEFAULT_RATE_TPH))
-    remaining = F.greatest(F.lit(0.0), F.col("target_tonnage") - F.col("loaded_tonnage"))
+    missing = F.col("target_tonnage") - F.col("loaded_tonnage")
+    remaining = F.when(missing.isNotNull(), F.greatest(F.lit(0.0), missing))  # greatest() would pass over a null
     # Microseconds to add, computed exactly in decimal: remaining * 3.6e9 / rate.
     offset = remaining.cast("decimal(20,6)") * F.lit(MICROS_PER_HOUR) / rate.cast("decimal(20,6)")
     eta = F.timestamp_micros(F.unix_micros("timestamp") + F.floor(offset).cast("long"))

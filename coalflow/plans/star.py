@@ -63,14 +63,18 @@ def unloaded_with_cycles(hauling: DataFrame) -> DataFrame:
     """
     rows = with_date_key(hauling).where(_is_unloaded())
     joined = rows.join(cycle_times(hauling), on=["truck_id", "timestamp"], how="left")
-    return joined.select(*hauling.columns, "date_key", "cycle_time_minutes")
+    return joined.select(*_fact_columns(hauling))
+
+
+def _fact_columns(hauling: DataFrame) -> list[str]:
+    """Columns of the hauling fact; a table partitioned by day already has its ``date_key``."""
+    return [*(c for c in hauling.columns if c != "date_key"), "date_key", "cycle_time_minutes"]
 
 
 def fact_hauling(hauling: DataFrame) -> DataFrame:
     """Every hauling reading with ``date_key`` and, on unloaded readings, the measured cycle time."""
     others = with_date_key(hauling).where(~_is_unloaded()).withColumn("cycle_time_minutes", F.lit(None).cast("double"))
-    columns = [*hauling.columns, "date_key", "cycle_time_minutes"]
-    return others.select(*columns).unionByName(unloaded_with_cycles(hauling))
+    return others.select(*_fact_columns(hauling)).unionByName(unloaded_with_cycles(hauling))
 
 
 def fact_stockpile(stockpile: DataFrame) -> DataFrame:
@@ -139,5 +143,5 @@ def build_star_schema(lake: Lake, out_root: str, as_of: datetime | str) -> DataF
             rows = overwrite_table(build(), f"{out_root}/{name}", partition_by=partition)
             report.append((name, rows, None))
         except Exception as exc:  # one failed table must not stop the others
-            report.append((name, None, f"{type(exc).__name__}: {exc}"[:1000]))
+            report.append((name, None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(report, "table_name string, row_count bigint, error string")
\ No newline at end of file

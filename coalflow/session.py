@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +70,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that every run of a job over one source uses, under the shared folder: a later run replaces
+    the tables there, or resumes the streams from their checkpoints."""
+    return f"{shared_dir(spark)}/{job}-{zlib.crc32(source.rstrip('/').encode()):08x}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"

@@ -6,6 +6,7 @@ read only their days; files are capped in rows so that a busy day does not becom
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from coalflow.functions.clock import instant, ts_lit
 from coalflow.functions.columns import boundaries_crossed, date_key
+from coalflow.sources.tables import EVENT_TABLES, SCHEMAS, Lake
 
 MAX_RECORDS_PER_FILE = 2_000_000
 
@@ -24,6 +26,8 @@ def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None, f
     """
     obs = Observation(f"rows_{abs(hash(path))}")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if partition_by:  # else every task writes a file for every day; large days are still split
+        counted = counted.hint("rebalance", partition_by)
     writer = counted.write.mode("overwrite").format(fmt).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -52,7 +56,7 @@ def apply_retention(tables: dict[str, DataFrame], out_root: str, as_of: datetime
         marked = df.withColumn("_old", old)
         obs = Observation(f"retention_{name}")
         marked = marked.observe(obs, F.count(F.when(F.col("_old"), 1)).alias("removed"))
-        keep = marked.where(~F.col("_old")).drop("_old").withColumn("date_key", date_key("timestamp"))
+        keep = marked.where(~F.col("_old")).drop("_old").withColumn("date_key", date_key("timestamp")).hint("rebalance", "date_key")
         path = f"{out_root}/{name}"
         keep.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("date_key").parquet(path)
         removed.append((name, int(obs.get["removed"])))
@@ -151,3 +155,27 @@ def curated_view(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[
         F.col(c).alias(c, metadata={"comment": COLUMN_DESCRIPTIONS.get(c, c)}) for c in kept
     ])
+
+
+def create_event_tables(lake: Lake, folder: str) -> DataFrame:
+    """Create the event tables by name, with declared columns, over files in ``folder``, and list the columns.
+
+    Rows are loaded only where a table has no files yet, so a second run changes nothing.  The tables lie in
+    the database named after ``folder``.  Columns: table_name, column_name, position, data_type, filled_rows.
+    """
+    spark = lake.spark
+    database = re.sub(r"\W", "_", folder.rsplit("/", 1)[-1])
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    listed = None
+    for name in EVENT_TABLES:
+        fields = SCHEMAS[name].fields
+        lake.table(name).select(SCHEMAS[name].names).write.mode("ignore").parquet(f"{folder}/{name}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet LOCATION '{folder}/{name}'")
+        counts = spark.table(f"{database}.{name}").agg(*(F.count(f.name).alias(f.name) for f in fields))
+        rows = counts.select(F.explode(F.array(*(
+            F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(place).alias("position"),
+                     F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f.name).alias("filled_rows"))
+            for place, f in enumerate(fields, 1)))).alias("column")).select("column.*")
+        listed = rows if listed is None else listed.unionByName(rows)
+    return listed

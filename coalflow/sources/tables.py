@@ -92,16 +92,21 @@ class Lake:
             reader = reader.schema(SCHEMAS[name])
         return reader.parquet(self.path(name))
 
+    def _is_folder(self, name: str) -> bool:
+        jvm, path = self.spark._jvm, self.path(name)
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(place).isDirectory()
+
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """The table as a streaming DataFrame: files added to it later arrive as new micro-batches.
 
-        A table stored as one file per name is watched through its folder with a file-name filter; a table
-        stored as a folder (``suffix=""``) is watched directly.
+        A table stored as a folder of files is watched itself, day partitions included; one stored as a single
+        file is watched through the folder around it, with a filter on the file's name.
         """
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        if self.suffix:
+        if not self._is_folder(name):
             return reader.option("pathGlobFilter", f"{name}{self.suffix}").parquet(self.root)
         return reader.parquet(self.path(name))
 

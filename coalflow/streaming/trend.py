@@ -1,21 +1,20 @@
 """Live per-minute hauling trend from the hauling stream, with a watermark for late rows.
 
 Rows more than the watermark delay older than the newest event seen may be dropped; every other row lands
-in its one-minute window.  Each micro-batch writes the windows it changed into a folder named by its batch
-id (replaced on replay), and the current value of a window is the one from its newest batch.  Windows are
-settled once the watermark passes their end; their state is then dropped, so state stays bounded.
+in its one-minute window.  A window is settled once the watermark passes its end: it is then sent, once, and
+its state is dropped.  Each micro-batch writes into a folder named by its batch id (replaced on replay).
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coalflow.functions.clock import ts_lit
-from coalflow.functions.columns import exact
+from coalflow.functions.columns import MICROS_PER_MINUTE, exact
 
 WATERMARK = "10 minutes"
 
@@ -39,13 +38,19 @@ def start_trend(hauling: DataFrame, as_of: datetime | str, out_root: str, checkp
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_root}/batch_id={batch_id}")
 
-    return (trend.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return (trend.writeStream.outputMode("append").foreachBatch(publish).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
 
 
 def published_trend(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current value of every window: the row from the newest batch that updated it."""
-    rows = spark.read.parquet(out_root)
-    newest = Window.partitionBy("minute").orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).select(
-        "minute", "tons", "rows_counted")
+    """Every settled window."""
+    return spark.read.schema("minute timestamp, tons double, rows_counted long").parquet(f"{out_root}/batch_id=*")
+
+
+def trend_so_far(hauling: DataFrame, as_of: datetime | str, out_root: str) -> DataFrame:
+    """Settled windows, and those still open as the table ``hauling`` has them now."""
+    settled = published_trend(hauling.sparkSession, out_root)
+    last = settled.agg(F.unix_micros(F.max("minute"))).first()[0]
+    if last is not None:
+        hauling = hauling.where(F.col("timestamp") >= F.timestamp_micros(F.lit(last + MICROS_PER_MINUTE)))
+    return settled.unionByName(minute_trend(hauling, as_of))

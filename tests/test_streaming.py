@@ -102,7 +102,7 @@ def test_trend_stream_equals_batch(spark, sf001, work):
     lake = Lake(spark, sf001)
     as_of = datetime(2025, 6, 15)
     trend.start_trend(lake.stream("hauling_events"), as_of, f"{work}/trend", f"{work}/ck", DRAIN).awaitTermination()
-    got = trend.published_trend(spark, f"{work}/trend")
+    got = trend.trend_so_far(lake.hauling, as_of, f"{work}/trend")
     want = trend.minute_trend(lake.hauling, as_of)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
