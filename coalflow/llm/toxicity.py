@@ -182,15 +182,16 @@ class Lexicon:
         return np.stack([np.log1p(total), greatest, np.log1p(hit), np.log1p(counts), hit / np.maximum(counts, 1)], 1)
 
 
-def build_lexicon(texts: list[Words], toxic: np.ndarray, least: int = 4, least_odds: float = 2.0) -> Lexicon:
-    """Compare how many toxic and clean documents hold each feature; ``texts`` has one entry per document."""
-    held = [np.unique(word_features(words)) for words in texts]
-    features, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *(h for h, t in zip(held, toxic) if t)]), return_counts=True)
+def build_lexicon(toxic: Iterator[Words], clean: Iterator[Words], least: int = 4, least_odds: float = 2.0) -> Lexicon:
+    """Compare how many toxic and clean documents hold each feature; each item is one document."""
+    held = [np.unique(word_features(words)) for words in toxic]
+    features, counts = np.unique(np.concatenate(held), return_counts=True)
     features, counts = features[(counts >= least) & (features > 0)], counts[(counts >= least) & (features > 0)]
-    clean = np.zeros(len(features))
-    for found in (h for h, t in zip(held, toxic) if not t):
-        clean += np.isin(features, found, assume_unique=True)
-    odds = np.log((counts + 0.5) / (toxic.sum() + 1)) - np.log((clean + 0.5) / ((~toxic).sum() + 1))
+    among_clean, n_clean = np.zeros(len(features)), 0
+    for words in clean:
+        among_clean += np.isin(features, word_features(words))
+        n_clean += 1
+    odds = np.log((counts + 0.5) / (len(held) + 1)) - np.log((among_clean + 0.5) / (n_clean + 1))
     return Lexicon(features[odds >= least_odds], odds[odds >= least_odds])
 
 
@@ -213,13 +214,17 @@ def fit_model(docs: DataFrame, labels: DataFrame, restorer: Restorer, sample: in
     rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(chosen, "doc_id")
             .dropDuplicates(["doc_id"]).orderBy("doc_id").toArrow())
     toxic = rows["label"].to_numpy().astype(bool)
-    texts = [words for text in rows["text"]
-             for _, words in restored_words(iter([pa.RecordBatch.from_pydict({"text": pa.array([text.as_py()], pa.string())})]), restorer)]
+
+    def texts(chosen: np.ndarray) -> Iterator[Words]:
+        for row in np.flatnonzero(chosen).tolist():
+            text = pa.array([rows["text"][row].as_py()], pa.string())
+            yield from (words for _, words in restored_words(iter([pa.RecordBatch.from_pydict({"text": text})]), restorer))
+
     half = np.arange(len(toxic)) % 2 == 0
     if any(len(set(toxic[part].tolist())) < 2 for part in (half, ~half)):
         return None
-    lexicon = build_lexicon([w for w, h in zip(texts, half) if h], toxic[half])
-    evidence = np.concatenate([lexicon.evidence(w) for w, h in zip(texts, half) if not h])
+    lexicon = build_lexicon(texts(half & toxic), texts(half & ~toxic))
+    evidence = np.concatenate([lexicon.evidence(words) for words in texts(~half)])
     return lexicon, fit_logistic(evidence, toxic[~half].astype(float))
 
 
