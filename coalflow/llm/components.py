@@ -13,19 +13,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each round every node ties its neighbours and itself to the smallest node it knows.  Edges never grow
     in number beyond twice the nodes and edges, paths halve about once a round, and each round is written to
-    the checkpoint folder.  Only counts reach the driver.
+    the checkpoint folder.  Rounds end when one changes nothing, which a count and a hash over all edges show;
+    only these two numbers reach the driver.
     """
     held = materialize(_directed(edges.select("one", "two")))
-    while True:
-        both = held.union(held.select("two", "one"))
+    state, before = _state(held), None
+    while state != before:
+        both = held.selectExpr("stack(2, one, two, two, one) as (one, two)")
         least = both.groupBy("one").agg(F.min("two").alias("two")).select("one", F.least("one", "two").alias("least"))
-        tied = both.join(least, "one").select(F.col("two").alias("one"), F.col("least").alias("two"))
-        held = materialize(_directed(tied.union(least)))
-        # Done when every node has one edge at most, to a node that has none.
-        further = held.join(held.select(F.col("one").alias("two")), "two", "left_semi").select("one")
-        forked = held.groupBy("one").agg(F.count("*").alias("edges")).where("edges > 1").select("one")
-        if further.union(forked).isEmpty():
-            break
+        tied = both.join(least, "one").selectExpr("stack(2, two, least, one, least) as (one, two)")
+        held = materialize(_directed(tied))
+        state, before = _state(held), state
     roots = held.select(F.col("two").alias("node")).distinct()
     return held.toDF("node", "component").union(roots.select("node", F.col("node").alias("component")))
 
@@ -33,3 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _directed(edges: DataFrame) -> DataFrame:
     """Distinct edges from the larger to the smaller node, without loops."""
     return edges.select(F.greatest("one", "two").alias("one"), F.least("one", "two").alias("two")).where("one != two").distinct()
+
+
+def _state(edges: DataFrame) -> tuple[int, int | None]:
+    """The number of edges and a hash of them all, in any order."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("one", "two"))).first())

@@ -69,7 +69,8 @@ def in_filter(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def key_filter(keys: DataFrame) -> np.ndarray:
     """A Bloom filter of the only column, a long.  Its size is fixed at 4 MB, so it can be broadcast whatever
-    the number of keys; with very many keys it lets more others pass."""
+    the number of keys; with very many keys it lets more others pass.  ``keys`` should be a stored table: a task
+    reads several of its partitions, so that few filters have to be merged."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flags = np.zeros(1 << FILTER_BITS, bool)
         for batch in batches:
@@ -78,5 +79,6 @@ def key_filter(keys: DataFrame) -> np.ndarray:
                 flags[(hashed >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)] = True
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())], names=["bits"])
 
-    parts = keys.mapInArrow(fill, "bits binary").rdd.map(lambda row: np.frombuffer(row.bits, np.uint8))
+    tasks = max(1, math.isqrt(keys.rdd.getNumPartitions()))
+    parts = keys.coalesce(tasks).mapInArrow(fill, "bits binary").rdd.map(lambda row: np.frombuffer(row.bits, np.uint8))
     return merge_arrays(parts, np.bitwise_or, np.zeros(1 << (FILTER_BITS - 3), np.uint8))
