@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from coalflow.functions.clock import instant, ts_lit, upto
 from coalflow.functions.columns import MICROS_PER_MINUTE, exact, hours_between, minutes_between, rounded
-from coalflow.session import materialize
+from coalflow.operators.joins import small
 from coalflow.operators.sequence import (
     BUCKET,
     DEFAULT_BUCKET_SECONDS,
+    bucket_of,
     local_segments,
     number_partials,
     ordered_neighbors,
 )
+from coalflow.session import materialize
 
 LOAD_STATUSES = ("waiting", "loading", "loaded", "departed")
 DONE_STATUSES = ("loaded", "departed")
@@ -83,28 +85,37 @@ def state_runs(
     )
 
 
-def open_runs(df: DataFrame, key: str, value: str, as_of: datetime | str, ts: str = "timestamp") -> DataFrame:
+def open_runs(
+    df: DataFrame,
+    key: str,
+    value: str,
+    as_of: datetime | str,
+    ts: str = "timestamp",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
     """The run still open at ``as_of`` for each key: same columns as :func:`state_runs`, ``is_open`` true.
 
-    Only aggregations are needed, no per-key sort: per (key, value) the last row position; the key's
-    latest value is the one holding the last position, and the open run is every row after the last
-    position of any other value (null counts as a value).  Each step pre-aggregates before its shuffle.
+    The readings are first summed up by key, value and time bucket, which sends no row across the network.
+    From this small table follows each key's break: the last position of any value but its latest one (null
+    counts as a value).  The open run is everything after it.  Later buckets count as a whole, and only the
+    bucket of the break is read again, row by row.
     """
-    rows = upto(df, as_of, ts)
-    order = row_order(rows, key, ts)
-    pos = F.struct(*[F.col(c) for c in order])
-    per_value = rows.groupBy(key, value).agg(F.max(pos).alias("_p"))
-    latest = per_value.groupBy(key).agg(F.max(F.struct(F.col("_p"), F.col(value).alias("_v"))).alias("_last"))
-    latest = latest.select(key, F.col("_last._v").alias("_open_value"))
-    # The break is the last position of any value other than the latest one (none: the run is all rows).
+    rows = upto(df, as_of, ts).withColumn(BUCKET, bucket_of(F.col(ts), bucket_seconds))
+    pos = F.struct(*[F.col(c) for c in row_order(df, key, ts)])
+    sums = materialize(rows.groupBy(key, value, BUCKET).agg(
+        F.max(pos).alias("_p"), F.min(ts).alias("_start"), F.count(F.lit(1)).alias("_readings")))
+    latest = sums.groupBy(key).agg(F.max(F.struct(F.col("_p"), F.col(value).alias("_v"))).alias("_last"))
+    other = ~F.col(value).eqNullSafe(F.col("_last._v"))
     breaks = (
-        per_value.join(latest, on=key, how="inner")
-        .groupBy(key, "_open_value")
-        .agg(F.max(F.when(~F.col(value).eqNullSafe(F.col("_open_value")), F.col("_p"))).alias("_break"))
-    )
-    tail = rows.join(breaks, on=key, how="inner").where(F.col("_break").isNull() | (pos > F.col("_break")))
-    runs = tail.groupBy(key).agg(
-        F.first("_open_value").alias(value), F.min(ts).alias("run_start"), F.count(F.lit(1)).alias("readings"))
+        sums.join(latest, key).groupBy(key)
+        .agg(F.first("_last._v").alias("_open_value"), F.max(F.when(other, F.col("_p"))).alias("_break"))
+        .withColumn("_break_bucket", bucket_of(F.col("_break")[ts], bucket_seconds)))
+    whole = sums.join(breaks, key).where(F.col("_break").isNull() | (F.col(BUCKET) > F.col("_break_bucket")))
+    at_break = small(breaks.where(F.col("_break").isNotNull()).withColumnRenamed("_break_bucket", BUCKET))
+    rest = rows.join(at_break, [key, BUCKET]).where(pos > F.col("_break")).groupBy(key).agg(
+        F.first("_open_value").alias("_open_value"), F.min(ts).alias("_start"), F.count(F.lit(1)).alias("_readings"))
+    runs = whole.select(rest.columns).union(rest).groupBy(key).agg(
+        F.first("_open_value").alias(value), F.min("_start").alias("run_start"), F.sum("_readings").alias("readings"))
     end = ts_lit(instant(as_of))
     return runs.select(key, value, "run_start", end.alias("run_end"), minutes_between("run_start", end).alias("minutes"),
                        "readings", F.lit(True).alias("is_open"))

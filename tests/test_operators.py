@@ -101,9 +101,10 @@ def test_state_runs_match_brute_force(spark, hauling, bucket_seconds):
         assert g[:4] == w[:4] and g[5:] == w[5:] and g[4] == pytest.approx(w[4])
 
 
-def test_open_runs_are_the_last_runs(spark, hauling):
+@pytest.mark.parametrize("bucket_seconds", [60, 3600])
+def test_open_runs_are_the_last_runs(spark, hauling, bucket_seconds):
     every = state_runs(hauling, "truck_id", "status", AS_OF).where("is_open")
-    fast = open_runs(hauling, "truck_id", "status", AS_OF)
+    fast = open_runs(hauling, "truck_id", "status", AS_OF, bucket_seconds=bucket_seconds)
     assert sorted(map(tuple, every.collect())) == sorted(map(tuple, fast.collect()))
 
 
