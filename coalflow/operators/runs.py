@@ -106,9 +106,9 @@ def open_runs(
         F.max(pos).alias("_p"), F.min(ts).alias("_start"), F.count(F.lit(1)).alias("_readings")))
     latest = sums.groupBy(key).agg(F.max(F.struct(F.col("_p"), F.col(value).alias("_v"))).alias("_last"))
     other = ~F.col(value).eqNullSafe(F.col("_last._v"))
-    breaks = (
-        sums.join(latest, key).groupBy(key)
-        .agg(F.first("_last._v").alias("_open_value"), F.max(F.when(other, F.col("_p"))).alias("_break"))
+    breaks = materialize(
+        sums.join(latest, key).groupBy(key).agg(
+            F.first("_last._v").alias("_open_value"), F.max(F.when(other, F.col("_p"))).alias("_break"))
         .withColumn("_break_bucket", bucket_of(F.col("_break")[ts], bucket_seconds)))
     whole = sums.join(breaks, key).where(F.col("_break").isNull() | (F.col(BUCKET) > F.col("_break_bucket")))
     at_break = small(breaks.where(F.col("_break").isNotNull()).withColumnRenamed("_break_bucket", BUCKET))
