@@ -37,6 +37,22 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert other.text != got[1].text
 
 
+def pseudonyms_of(spark, texts: list[str]) -> list[tuple[str, int]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    return [(r.text, r.n_pseudonyms) for r in pseudonymize(docs, "key").orderBy("doc_id").collect()]
+
+
+def test_accounts_end_where_their_country_says(spark):
+    # Example accounts, made up for the test.
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "NO93 8601 1117 947"]
+    cases = [(account, after) for account in accounts for after in (" Please pay", " BIC", " 2024", "")]
+    for (account, after), (text, number) in zip(cases, pseudonyms_of(spark, [f"to {a}{after}" for a, after in cases])):
+        new = text.removeprefix("to ").removesuffix(after)
+        assert number == 1 and new != account and text == f"to {new}{after}" and len(new) == len(account)
+        plain = new.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
 def test_different_numbers_get_different_pseudonyms(spark):
     numbers = spark.range(256).selectExpr("id doc_id", "concat('10.0.0.', id) text")
     assert pseudonymize(numbers, "key").select("text").distinct().count() == 256
