@@ -22,6 +22,19 @@ ACCOUNT_LENGTHS = {
     31: "MT|SC", 32: "LC", 33: "RU",
 }
 _ACCOUNTS = "|".join(f"(?:{countries})[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items())
+# Phone numbers end where no digit follows.  Countries whose numbers all have one length come first, by their
+# digits behind the country code, so that a number behind the phone number isn't taken for a part of it.
+_END = r"(?![\w]|[.-][0-9])"
+_GROUPED_CARDS = r"[0-9]{4}(?:[ -][0-9]{4}){3,}"
+_DIGIT = rf"(?:(?! {_GROUPED_CARDS})[ .()/-]{{0,2}}[0-9])"
+PHONE_DIGITS = {8: "45|47|65|852", 9: "27|31|33|34|41|48|61|351|380|420", 10: "1|7|44|52|57|90|91|92"}
+_PHONES = "|".join([
+    *(rf"\+(?:{codes})(?:[ .-]?\(0\))?{_DIGIT}{{{digits}}}{_END}" for digits, codes in PHONE_DIGITS.items()),
+    rf"\+[0-9]{_DIGIT}{{7,14}}{_END}",
+    rf"\([0-9]{{3}}\)[ .-]?[0-9]{{3}}[ .-]?[0-9]{{4}}{_END}",
+    *(rf"\([0-9]{{{n}}}\)(?=[ .-]?(?:[0-9]{{6}}|[0-9]{{2,5}}[ .-][0-9]{{2}})){_DIGIT}{{{8 - n},{15 - n}}}{_END}" for n in range(2, 6)),
+    rf"(?<![0-9]{{2}}[.-])[0-9]{{3}}[ .-][0-9]{{3}}[ .-][0-9]{{4}}{_END}",
+])
 # Forms that may hold personal data; each match is validated before it is replaced.
 FORMS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
@@ -29,11 +42,12 @@ FORMS = {
     "bank account": rf"(?<![0-9A-Za-z])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNTS})(?![0-9A-Za-z])",
     "address": r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])",
     "date": r"(?<![\w./-])(?:[0-9]{4}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2[0-9]{4})(?![\w]|[./-][0-9])",
-    "phone": r"(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,4}(?![\w]|[.-][0-9])|(?<![\w+])\+[0-9]{8,15}(?![\w])",
-    "card": r"(?<![\w.-])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![\w]|[.-][0-9])",
+    "phone": rf"(?<![\w+])(?:{_PHONES})",
+    "grouped cards": rf"(?<![\w.-]){_GROUPED_CARDS}{_END}",
+    "card": rf"(?<![\w.-])(?:[0-9]{{13,19}}|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{5}}){_END}",
 }
 # Longer forms come first where two could start at one place.
-PATTERN = "|".join(f"(?:{FORMS[name]})" for name in ("email", "secret", "bank account", "address", "date", "card", "phone"))
+PATTERN = "|".join(f"(?:{FORMS[name]})" for name in ("email", "secret", "bank account", "address", "date", "grouped cards", "card", "phone"))
 # Dates move within their span of 28 years from 1901 to 2096; each has 10,227 days, 21 times 487.
 FIRST_YEAR, SPAN_YEARS, SPAN_DAYS = 1901, 28, (21, 487)
 
@@ -114,6 +128,25 @@ def _card(value: Column, key: str) -> Column:
         permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card"), checked))
 
 
+def _grouped_cards(value: Column, key: str) -> Column:
+    """Groups of four digits with a pseudonym for every four in a row that are a valid card, and their number."""
+    def add(state: Column, group: Column) -> Column:
+        def tested(held: Column) -> Column:
+            before = F.length(held) - F.length(group) - 15
+            card = F.substr(held, before + 1)
+            valid = (before >= 0) & (luhn_sum(digits_of(card)) % 10 == 0)
+            return F.when(valid, F.struct(
+                F.concat(state["text"], F.substr(held, F.lit(1), before), _card(card, key)).alias("text"),
+                F.lit("").alias("held"), (state["n"] + 1).alias("n"),
+            )).otherwise(F.struct(state["text"].alias("text"), held.alias("held"), state["n"].alias("n")))
+
+        return let(F.concat(state["held"], group), tested)
+
+    start = F.struct(F.lit("").alias("text"), F.lit("").alias("held"), F.lit(0).alias("n"))
+    return F.aggregate(F.split(value, "(?<=[ -])"), start, add, lambda s: F.struct(
+        F.concat(s["text"], s["held"]).alias("text"), s["n"].alias("n")))
+
+
 def _account(value: Column, key: str) -> Column:
     country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
 
@@ -165,7 +198,6 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``PATTERN``, or the match itself if it isn't valid."""
     keyed = F.sha2(F.concat(F.lit(f"{key}|"), value).cast("binary"), 512)
     whole = lambda name: value.rlike(f"^(?:{FORMS[name]})$")
-    count = F.length(digits_of(value))
     return (
         F.when(value.contains("@"), F.concat(F.lit("user-"), F.substring(keyed, 1, 16), F.lit("@example.invalid")))
         .when(whole("secret"), F.when(value.rlike("[A-F]"), F.upper(F.substr(keyed, F.lit(1), F.length(value)))).otherwise(F.substr(keyed, F.lit(1), F.length(value))))
@@ -173,31 +205,38 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole("address"), F.when(F.forall(F.split(value, r"\."), lambda p: p.cast("int") < 256), _network_address(value, key)).otherwise(value))
         .when(whole("date"), _date(value, key))
         .when(whole("card") & (luhn_sum(digits_of(value)) % 10 == 0), _card(value, key))
-        .when(whole("phone") & count.between(8, 15) & value.rlike(r"^(?:\+|\()|^[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}$"), refill(value, let(digits_of(value), lambda digits: permute_digits(digits, key, "phone"))))
+        .when(whole("phone"), refill(value, let(digits_of(value), lambda digits: permute_digits(digits, key, "phone"))))
         .otherwise(value)
     )
 
 
+def pseudonyms(value: Column, key: str) -> Column:
+    """``text``, one match of ``PATTERN`` with pseudonyms, and ``n``, their number."""
+    return F.when(value.rlike(f"^{_GROUPED_CARDS}$"), _grouped_cards(value, key)).otherwise(
+        let(pseudonym(value, key), lambda new: F.struct(new.alias("text"), (new != value).cast("int").alias("n"))))
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with pseudonyms in ``text`` and their number in ``n_pseudonyms``.
 
     Replaced are mail addresses, hexadecimal secrets, bank accounts with right check digits (IBAN), network
     addresses, dates from 1901 to 2096, card numbers with a right check digit, and phone numbers.  Numbers
-    that fail their check stay.  A column ``n_pseudonyms`` that ``docs`` already has is replaced.
+    that fail their check stay.  Phone numbers start with a country code or an area code in brackets, or are
+    written 3-3-4; where a country's numbers vary in length, digits right behind one count as part of it as long
+    as 15 are not exceeded.  A column ``n_pseudonyms`` that ``docs`` already has is replaced.
 
     A null text stays null with 0 pseudonyms; every row is handled on its own, so nothing is exchanged;
     repeated rows stay repeated and other columns stay as they are.
     """
     found_name, changed_name = (free_name(docs, name) for name in ("found", "changed"))
     text, found, changed = F.col("text"), F.col(found_name), F.col(changed_name)
-    none = F.array().cast("array<string>")
+    none, unchanged = F.array().cast("array<string>"), F.array().cast("array<struct<text:string,n:int>>")
     between = F.split(text, PATTERN, -1)
-    rebuilt = F.zip_with(between, changed, lambda part, value: F.concat(part, F.coalesce(value, F.lit(""))))
-    differs = F.zip_with(found, changed, lambda before, after: before != after)
+    rebuilt = F.zip_with(between, changed, lambda part, value: F.concat(part, F.coalesce(value["text"], F.lit(""))))
     return (
         docs.withColumn(found_name, F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))).otherwise(none))
-        .withColumn(changed_name, F.when(F.size(found) > 0, F.transform(found, lambda value: pseudonym(value, key))).otherwise(none))
-        .withColumn("n_pseudonyms", F.size(F.filter(differs, lambda changes: changes)))
+        .withColumn(changed_name, F.when(F.size(found) > 0, F.transform(found, lambda value: pseudonyms(value, key))).otherwise(unchanged))
+        .withColumn("n_pseudonyms", F.aggregate(changed, F.lit(0), lambda total, value: total + value["n"]))
         .withColumn("text", F.when(F.size(changed) > 0, F.array_join(rebuilt, "")).otherwise(text))
         .drop(found_name, changed_name)
     )

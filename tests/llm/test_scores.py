@@ -53,6 +53,20 @@ def test_accounts_end_where_their_country_says(spark):
         assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def test_neighbouring_numbers_hide_nothing(spark):
+    # Phone and card numbers are made up for the test.
+    cases = [("", "+44 7911 123456", " 24 hours"), ("", "+49 30 12345678", ""), ("", "+33 1 23 45 67 89", " 2024"), ("", "555-123-4567", " 24 hours"),
+             ("call 24 ", "(555) 123-4567", " 24"), ("exp 12 ", "4111 1111 1111 1111", ""), ("in 2024 ", "4111 1111 1111 1111", " 2027"),
+             ("+66 21234567 ", "4111 1111 1111 1111", "."), ("", "+442079460958", ", 12")]
+    for (before, secret, after), (text, number) in zip(cases, pseudonyms_of(spark, ["".join(case) for case in cases])):
+        new = text[len(before) : len(text) - len(after)]
+        assert new != secret and text.endswith(after) and [c.isdigit() for c in new] == [c.isdigit() for c in secret]
+        assert number == 1 + before.startswith("+") and (before.startswith("+") or text.startswith(before))
+        assert not secret.startswith("4111") or luhn(new.replace(" ", ""))
+    (text, number), kept = pseudonyms_of(spark, ["4111 1111 1111 1111 5500 0000 0000 0004", "1234 5678 9012 3456"])
+    assert number == 2 and luhn(text[:19].replace(" ", "")) and luhn(text[20:].replace(" ", "")) and kept == ("1234 5678 9012 3456", 0)
+
+
 def test_different_numbers_get_different_pseudonyms(spark):
     numbers = spark.range(256).selectExpr("id doc_id", "concat('10.0.0.', id) text")
     assert pseudonymize(numbers, "key").select("text").distinct().count() == 256
