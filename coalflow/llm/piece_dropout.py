@@ -1,15 +1,20 @@
 """Varied segmentations with a merge-type piece model, and their lossless decoding.
 
 Text is split into characters, and neighbours are merged best score first, as the model was trained.  Each
-candidate merge is skipped with a given chance, decided by a keyed hash of its word, place and piece.  The
-same seed gives the same pieces on every machine; another seed, or another variant, gives others.
+candidate merge is skipped with a given chance, anew for every place in every document.  The same seed gives
+the same pieces on every machine; another seed gives others.
+
+Only the distance to the next skipped candidate is drawn.  A word with no skip in it, or with skips at places
+seen before, is looked up; so every segmentation can occur, and few words need to be merged again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import heapq
+import math
+import random
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -44,15 +49,14 @@ class PieceModel:
                 self.byte_ids[value], self.bytes_of[i] = i, bytes([value])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 self.pieces[name] = -model.get_score(i), i
-        self.chunks: dict[tuple[str, int], list[int]] = {}
+        self.chunks: dict[str | tuple[str, tuple[int, ...]], tuple[list[int], int]] = {}
 
-    def merge(self, chunk: str, key: int, chance: float) -> list[int]:
-        """Ids of one chunk.  ``key`` decides which candidates are skipped."""
+    def merge(self, chunk: str, skips: tuple[int, ...] = ()) -> tuple[list[int], int]:
+        """Ids of one chunk, and its number of candidate merges; those numbered in ``skips`` are skipped."""
         parts: list[str | None] = list(chunk)
         after = list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts) - 1))
-        limit = int(chance * 2**32)
-        key = zlib.crc32(chunk.encode(), key)
+        number = -1
         agenda: list[tuple[float, int, int, str]] = []
 
         def propose(left: int, right: int) -> None:
@@ -67,7 +71,8 @@ class PieceModel:
             _, left, right, merged = heapq.heappop(agenda)
             if parts[left] is None or parts[right] is None or after[left] != right or parts[left] + parts[right] != merged:
                 continue
-            if limit and zlib.crc32(b"%d %d" % (left, self.pieces[merged][1]), key) < limit:
+            number += 1
+            if number in skips:
                 continue
             parts[left], parts[right] = merged, None
             after[left] = after[right]
@@ -81,22 +86,47 @@ class PieceModel:
                 ids.append(self.pieces[part][1])
             elif part:
                 ids.extend(self.byte_ids[b] for b in part.encode())
-        return ids
+        return ids, number + 1
+
+    def known(self, chunk: str, skips: tuple[int, ...] = ()) -> tuple[list[int], int]:
+        """``merge``, looked up if it was done before."""
+        name = (chunk, skips) if skips else chunk
+        found = self.chunks.get(name)
+        if found is None:
+            if len(self.chunks) >= TABLE_CHUNKS:
+                self.chunks.clear()
+            found = self.chunks[name] = self.merge(chunk, skips)
+        return found
 
     def encode(self, text: str, key: int, chance: float) -> np.ndarray:
-        """Ids of a text.  A space mark in the text itself is written as bytes, so that it comes back as such."""
+        """Ids of a text; ``key`` decides which candidates are skipped.  A space mark in the text itself is written
+        as bytes, so that it comes back as such."""
+        draw = random.Random(key).random
+        scale = 1 / math.log1p(-chance) if 0 < chance < 1 else 0.0
+
+        def distance() -> float:
+            """Candidates that are merged before the next one is skipped."""
+            return math.log(1 - draw()) * scale // 1 if chance > 0 else math.inf
+
         ids: list[int] = []
+        ahead = distance()
         if text:
             for number, part in enumerate(text.split(SPACE)):
                 if number:
                     ids.extend(self.byte_ids[b] for b in SPACE.encode())
                 for chunk in _CHUNKS.findall((SPACE if not number else "") + part.replace(" ", SPACE)):
-                    known = self.chunks.get((chunk, key))
-                    if known is None:
-                        if len(self.chunks) >= TABLE_CHUNKS:
-                            self.chunks.clear()
-                        known = self.chunks[chunk, key] = self.merge(chunk, key, chance)
-                    ids += known
+                    found, count = self.chunks.get(chunk) or self.known(chunk)
+                    if ahead >= count:
+                        ahead -= count
+                    else:
+                        skips: tuple[int, ...] = ()
+                        done = 0
+                        while done + ahead < count:
+                            skips += (int(done + ahead),)
+                            done, ahead = skips[-1] + 1, distance()
+                            found, count = self.known(chunk, skips)
+                        ahead -= count - done
+                    ids += found
         return np.array(ids, np.uint32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -110,12 +140,16 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_varied(docs: DataFrame, model_file: str, seed: int = 1, chance: float = 0.1, variants: int = 4) -> DataFrame:
+def document_key(seed: int, doc_id: int | None, text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(f"{seed} {doc_id} {text}".encode(), digest_size=8).digest())
+
+
+def encode_varied(docs: DataFrame, model_file: str, seed: int = 1, chance: float = 0.1) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) with merge dropout: ``doc_id``, ``n_pieces``, ``ids``, ``text``.
 
-    ``ids`` are little-endian unsigned 32-bit numbers, and ``text`` is decoded from them again.  A document uses
-    one of ``variants`` keys, chosen by its text, so a word has several segmentations over the corpus; another
-    ``seed`` (say, one per epoch) gives new ones.  A chance of 0 gives the model's own segmentation.
+    ``ids`` are little-endian unsigned 32-bit numbers, and ``text`` is decoded from them again.  Every
+    place of a word in every document (``doc_id`` and text) is cut on its own; another ``seed`` (say, one per epoch)
+    gives new cuts.  A chance of 0 gives the model's own segmentation.
 
     A null or empty text has no pieces and decodes to an empty text; repeated rows get equal pieces; other
     columns are ignored; an empty table gives no rows.
@@ -127,7 +161,7 @@ def encode_varied(docs: DataFrame, model_file: str, seed: int = 1, chance: float
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = [text or "" for text in part["text"].to_pylist()]
-                ids = [model.encode(t, zlib.crc32(b"%d %d" % (seed, zlib.crc32(t.encode()) % variants)), chance) for t in texts]
+                ids = [model.encode(t, document_key(seed, i, t), chance) for i, t in zip(part["doc_id"].to_pylist(), texts)]
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], pa.array([len(i) for i in ids], pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary()),
                     pa.array([model.decode(i) for i in ids], pa.string()),

@@ -113,6 +113,25 @@ def test_pieces_vary_and_decode(spark):
     assert first == same and first[5].ids != other[5].ids
 
 
+def test_a_word_is_cut_in_many_ways(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, word = PieceModel(file), " internationalization"
+    ids = np.concatenate([model.encode(word * 50, key, 0.3) for key in range(20)])
+    cuts = {tuple(model.bytes_of[i] for i in part) for part in np.split(ids, np.flatnonzero([model.bytes_of[i][:1] == b" " for i in ids]))}
+    assert len(cuts) > 50
+    docs = spark.createDataFrame([(1, word * 50), (2, word * 50), (2, word * 50)], "doc_id long, text string")
+    one, two, again = (r.ids for r in encode_varied(docs, file, chance=0.3).orderBy("doc_id").collect())
+    assert one != two == again
+
+
+def test_pieces_are_dropped_at_the_given_rate():
+    model = PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    # Without any merge, every character is a piece, and so is the space that a text starts with.
+    whole = len(model.encode("of " * 4000, 1, 0.0))
+    none, some, every = (len(model.encode("of " * 4000, 1, chance)) for chance in (1e-9, 0.1, 1.0))
+    assert none == whole < some < every == 3 * 4000 + 1
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = [v.tolist() for v in draw.normal(size=(400, 24))]
