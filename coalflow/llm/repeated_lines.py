@@ -158,9 +158,9 @@ def near_lines(texts: DataFrame, edits: int, least: int) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 32) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and their number in ``n_removed``.
 
-    Documents are in order of ``doc_id`` (null last), and lines in order within them.  A line of at least
-    ``least`` bytes goes if an equal line, or one within ``edits`` single-byte edits, comes before it; the case
-    of A to Z is ignored.  Shorter lines stay.
+    Documents are in order of ``doc_id`` (null last), and lines in order within them.  A line of any length goes
+    if an equal line comes before it, and one of at least ``least`` bytes also if a line of that length within
+    ``edits`` single-byte edits does; the case of A to Z is ignored.  Lines of white space stay.
 
     A null text stays null.  Rows that repeat a whole document (``doc_id`` and text) are treated alike, so
     they stay equal.  A column ``n_removed`` that ``docs`` already has is replaced; other columns stay.
@@ -172,11 +172,12 @@ def remove_repeated_lines(docs: DataFrame, edits: int = 2, least: int = 32) -> D
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, lines in scan_words(batches, BY_LINE):
             number = np.arange(len(lines.hashes))
-            long = np.flatnonzero(lines.ends - lines.starts >= least)
-            row = np.searchsorted(lines.bounds, long, "right") - 1
+            marks = np.concatenate([[0], np.cumsum(BY_SPACE[lines.data] != SPACE)])
+            written = np.flatnonzero(marks[lines.ends] > marks[lines.starts])
+            row = np.searchsorted(lines.bounds, written, "right") - 1
             yield pa.RecordBatch.from_arrays([
-                pa.array((lines.hashes[long] & ~np.uint64(1)).view(np.int64)), part["doc_id"].take(pa.array(row)),
-                part["document"].take(pa.array(row)), pa.array((number[long] - lines.bounds[row]).astype(np.int32)),
+                pa.array((lines.hashes[written] & ~np.uint64(1)).view(np.int64)), part["doc_id"].take(pa.array(row)),
+                part["document"].take(pa.array(row)), pa.array((number[written] - lines.bounds[row]).astype(np.int32)),
             ], names=["line", "doc_id", "document", "number"])
 
     found = materialize(texts.mapInArrow(occurrences, "line long, doc_id long, document long, number int"))

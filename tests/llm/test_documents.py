@@ -118,15 +118,17 @@ def test_repeated_lines(spark):
             at = draw.randrange(len(line))
             lines.append(draw.choice([line, line.upper(), line[:at] + "b" + line[at + 1 :], line[:at] + line[at + 1 :], "", line + "xyz"]))
         texts.append("\n".join(lines))
+        lines.append(draw.choice(["Menu", "MENU", "Home | About", "  ", "\t", "}", f"page {len(texts)}"]))
+        texts[-1:] = [texts[-1] + "\n" + lines[-1]]
     seen, want = [], []
     for text in texts:
         kept = []
         for line in text.split("\n"):
             known = re.sub("[A-Z]", lambda m: m[0].lower(), line).encode()
-            if len(known) < 32 or all(plain_distance(known, other) > 2 for other in seen):
+            near = len(known) >= 32 and any(len(other) >= 32 and plain_distance(known, other) <= 2 for other in seen)
+            if not known.strip() or known not in seen and not near:
                 kept.append(line)
-            if len(known) >= 32:
-                seen.append(known)
+            seen.append(known)
         want.append("\n".join(kept))
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA).repartition(4)
     got = remove_repeated_lines(docs).orderBy("doc_id").collect()
