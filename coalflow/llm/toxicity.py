@@ -1,8 +1,8 @@
 """Score toxicity after undoing disguises: leetspeak, spaced-out letters and drawn-out letters.
 
 Disguised words are read as a noisy channel.  Each character may stand for itself or for letters that it
-resembles, a run of one letter may stand for one or two, and a Viterbi search finds the likeliest spelling
-under a character model counted from the whole corpus.  The restored text is then scored by words and word
+resembles, a run of one letter may stand for one or two, a single separator may part words or the letters of one
+word, and a Viterbi search finds the likeliest spelling under a character model counted from the whole corpus.  The restored text is then scored by words and word
 beginnings that labelled toxic documents use far more than clean ones.
 """
 
@@ -25,6 +25,10 @@ from coalflow.llm.workers import ship_package
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 # Log cost of a disguised character, of a shortened run, and of a stand-in read as itself.
 DISGUISE, SHORTEN, LITERAL = -1.0, -0.5, -12.0
+# Log cost of a separator dropped between lone characters, of one dropped between longer parts, and of a stand-in
+# that is itself behind the last letter; "!" and rows of three or more often are.
+JOIN, JOIN_PARTS, TRAILING = -2.0, -6.0, -6.0
+SEPARATORS = " .-_"
 # Character classes of the model: 0 for the edge of a word, 1 to 26 for a to z, 27 for any other letter.
 CLASSES = 28
 _CODES = np.arange(256)
@@ -32,6 +36,10 @@ _LOWER = np.where((_CODES >= 65) & (_CODES <= 90), _CODES + 32, _CODES)
 _CLASS = np.select([(_LOWER >= 97) & (_LOWER <= 122), _CODES >= 128], [_LOWER - 96, 27], 0)
 _IS_LETTER = (_CLASS > 0) & (_CLASS < 27)
 _IS_STAND_IN = np.isin(_CODES, [ord(c) for c in LOOKALIKES])
+_IS_SEPARATOR = np.isin(_CODES, [ord(c) for c in SEPARATORS])
+_GUESS = _CLASS.copy()
+for _char, _letters in LOOKALIKES.items():
+    _GUESS[ord(_char)] = ord(_letters[0]) - 96
 _IS_SPACE = (_CODES == 32) | ((_CODES >= 9) & (_CODES <= 13))
 # Letters of a word's beginning that count as features, beside the whole word.
 BEGINNINGS = (4, 5, 6, 7, 8)
@@ -54,27 +62,39 @@ class Restorer:
 
     def __init__(self, trigrams: np.ndarray) -> None:
         counts = trigrams.reshape(CLASSES, CLASSES, CLASSES) + 0.1
-        self.model = np.log(counts / counts.sum(2, keepdims=True)).tolist()
+        model = np.log(counts / counts.sum(2, keepdims=True))
+        self.model = model.tolist()
+        # By two characters before a separator and two behind it: is one word likelier than two?
+        apart = model[:, :, 0, None, None] + model[None, :, 0, :, None] + model[None, None, 0]
+        self.joins = model[:, :, :, None] + model[None] + JOIN_PARTS > apart
         self.word = lru_cache(maxsize=200_000)(self._word)
 
     def _word(self, word: str) -> str:
-        """The likeliest spelling of one word; marks around it stay."""
+        """The likeliest spelling of a word, or of several with single separators; marks around them stay."""
         core = word.lower()
         start, end = 0, len(core)
         while start < end and not core[start].isalnum() and core[start] not in LOOKALIKES:
             start += 1
         while end > start and not core[end - 1].isalnum():
             end -= 1
+        inside = [False] * (end + 1)  # a letter stands here or later in the same word
+        for at in range(end - 1, start - 1, -1):
+            inside[at] = core[at].isalpha() or core[at] != " " and inside[at + 1]
         best = {(0, 0): (0.0, None)}
         at = start
         while at < end:
             char, run = core[at], 1
             while at + run < end and core[at + run] == char:
                 run += 1
-            letters = [(char, 0.0 if char.isalpha() else LITERAL)] + [(c, DISGUISE) for c in LOOKALIKES.get(char, "")]
+            itself = 0.0 if char.isalpha() or char in SEPARATORS else LITERAL if inside[at + run] else 0.0 if char == "!" or run > 2 else TRAILING * run
+            letters = [(char, itself)] + [(c, DISGUISE) for c in LOOKALIKES.get(char, "")]
             lengths = {run: 0.0} if run < 3 else {1: SHORTEN, 2: SHORTEN}
+            parts = core[max(at - 2, start) : at - 1] + core[at + 2 : min(at + 3, end)]
+            join = JOIN_PARTS if any(c.isalnum() or c in LOOKALIKES for c in parts) else JOIN
             reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             for (one, two), (score, path) in best.items():
+                if char in SEPARATORS and run == 1 and ((one, two) not in reached or score + join > reached[one, two][0]):
+                    reached[one, two] = score + join, path
                 for letter, cost in letters:
                     kind = ord(letter) - 96 if "a" <= letter <= "z" else 27 if letter.isalpha() else 0
                     for length, more in lengths.items():
@@ -99,10 +119,8 @@ class Restorer:
         Only words in which a disguise may lie are looked at; everything between them is copied.
         """
         pieces, at, grown_at, growth = [], 0, [0], [0]
-        for start, end in disguised_spans(data):
-            if start < at:
-                continue
-            found = data[start:end].tobytes().decode().replace(" ", "")
+        for start, end in disguised_spans(data, self.joins):
+            found = data[start:end].tobytes().decode()
             if any(c.isalpha() for c in found):
                 spelled = self.word(found).encode()
                 pieces += [data[at:start].tobytes(), spelled]
@@ -115,28 +133,36 @@ class Restorer:
         return np.frombuffer(b"".join([*pieces, data[at:].tobytes()]), np.uint8), moved
 
 
-def disguised_spans(data: np.ndarray) -> list[tuple[int, int]]:
+def disguised_spans(data: np.ndarray, joins: np.ndarray) -> list[tuple[int, int]]:
     """Bounds of words that may be disguised: with a look-alike before a letter, directly or after another
-    look-alike, with a letter three times in a row, or spelled in three or more lone characters."""
-    codes = np.concatenate([[32], data, [32] * 5])
-    space, letter, stand_in = _IS_SPACE[codes], _IS_LETTER[codes], _IS_STAND_IN[codes]
-    lower = _LOWER[codes]
-    here, after, later = slice(1, -5), slice(2, -4), slice(3, -3)
-    odd = stand_in[here] & (letter[after] | (stand_in[after] & letter[later]))
-    odd |= letter[here] & (lower[here] == lower[after]) & (lower[after] == lower[later])
-    places, spaces = np.flatnonzero(odd), np.flatnonzero(space) - 1
+    look-alike; with a letter three times in a row; spelled in three or more lone characters; or in parts that are
+    likelier as one word.  Words with such a separator between them share a span."""
+    codes = np.concatenate([[32] * 4, data, [32] * 4])
+    letter, stand_in, lower = _IS_LETTER[codes], _IS_STAND_IN[codes], _LOWER[codes]
+
+    def near(values: np.ndarray, distance: int) -> np.ndarray:
+        """For each byte of ``data``, the value so many bytes later."""
+        return values[4 + distance : len(values) - 4 + distance]
+
+    odd = near(stand_in, 0) & (near(letter, 1) | near(stand_in, 1) & near(letter, 2))
+    odd |= near(letter, 0) & (near(lower, 0) == near(lower, 1)) & (near(lower, 1) == near(lower, 2))
+
+    sign = letter | stand_in
+    between = np.zeros(len(codes), bool)
+    between[1:-1] = _IS_SEPARATOR[codes[1:-1]] & sign[:-2] & sign[2:]
+    lone = np.zeros(len(codes), bool)
+    lone[2:-2] = between[2:-2] & ~sign[:-4] & ~sign[4:]
+    linked = near(lone, 0) & (near(lone, -2) | near(lone, 2))
+    touching = letter.copy()
+    touching[1:-1] |= stand_in[1:-1] & (letter[:-2] | letter[2:])
+    kind = np.where(touching, _GUESS[codes], np.where(codes >= 128, 27, 0))
+    places = np.flatnonzero(near(between, 0) & near(touching, -1) & near(touching, 1))
+    linked[places] |= joins[tuple(near(kind, distance)[places] for distance in (-2, -1, 1, 2))]
+
+    places = np.flatnonzero(odd | linked)
+    spaces = np.concatenate([[-1], np.flatnonzero(_IS_SPACE[data] & ~linked), [len(data)]])
     nearest = np.unique(np.searchsorted(spaces, places))
-    spans = np.stack([spaces[nearest - 1] + 1, spaces[nearest]], 1)
-
-    alone = (letter | stand_in)[1:-1] & space[:-2] & ~(letter | stand_in)[2:]
-    runs = np.flatnonzero(alone[:-4] & alone[2:-2] & alone[4:])
-    if len(runs):
-        breaks = np.flatnonzero(np.diff(runs) != 2)
-        first = runs[np.concatenate([[0], breaks + 1])]
-        last = runs[np.concatenate([breaks, [len(runs) - 1]])] + 5
-        spans = np.concatenate([spans, np.stack([first, last], 1)])
-        spans = spans[np.lexsort((-spans[:, 1], spans[:, 0]))]
-    return spans.tolist()
+    return np.stack([spaces[nearest - 1] + 1, spaces[nearest]], 1).tolist()
 
 
 def restored_words(batches: Iterator[pa.RecordBatch], restorer: Restorer) -> Iterator[tuple[pa.RecordBatch, Words]]:

@@ -99,6 +99,21 @@ def test_disguised_words_are_restored():
     assert restorer.model[0][0][1] < 0 and len(restorer.model) == CLASSES
 
 
+@pytest.mark.parametrize(("disguised", "restored"), [
+    ("a m o r o n", "a moron"), ("y o u i d i o t", "you idiot"), ("i.d.i.o.t", "idiot"), ("an i-d-i-o-t", "an idiot"), ("an id iot", "an idiot"),
+    ("an idiot!", "an idiot!"), ("you are in town", "you are in town"),
+])
+def test_spacing_and_endings_are_restored(disguised, restored):
+    import pyarrow as pa
+
+    # Insults and their disguises are made up for the test.
+    plain = "you are an idiot and a moron in this silly town " * 50
+    restorer = Restorer(count_trigrams(iter([pa.RecordBatch.from_pydict({"text": [plain, None, ""]})])))
+    text = f"{disguised}\n".encode()
+    data, bounds = restorer.restore(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    assert data.tobytes().decode() == f"{restored}\n" and bounds[-1] == len(data)
+
+
 def test_pieces_vary_and_decode(spark):
     from sentencepiece import SentencePieceProcessor
 
