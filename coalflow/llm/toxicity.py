@@ -75,7 +75,7 @@ class Restorer:
         start, end = 0, len(core)
         while start < end and not core[start].isalnum() and core[start] not in LOOKALIKES:
             start += 1
-        while end > start and not core[end - 1].isalnum():
+        while end > start and not core[end - 1].isalnum() and core[end - 1] not in LOOKALIKES:
             end -= 1
         inside = [False] * (end + 1)  # a letter stands here or later in the same word
         for at in range(end - 1, start - 1, -1):
@@ -134,8 +134,8 @@ class Restorer:
 
 
 def disguised_spans(data: np.ndarray, joins: np.ndarray) -> list[tuple[int, int]]:
-    """Bounds of words that may be disguised: with a look-alike before a letter, directly or after another
-    look-alike; with a letter three times in a row; spelled in three or more lone characters; or in parts that are
+    """Bounds of words that may be disguised: with a look-alike next to a letter, or before another one and a
+    letter; with a letter three times in a row; spelled in three or more lone characters; or in parts that are
     likelier as one word.  Words with such a separator between them share a span."""
     codes = np.concatenate([[32] * 4, data, [32] * 4])
     letter, stand_in, lower = _IS_LETTER[codes], _IS_STAND_IN[codes], _LOWER[codes]
@@ -144,7 +144,7 @@ def disguised_spans(data: np.ndarray, joins: np.ndarray) -> list[tuple[int, int]
         """For each byte of ``data``, the value so many bytes later."""
         return values[4 + distance : len(values) - 4 + distance]
 
-    odd = near(stand_in, 0) & (near(letter, 1) | near(stand_in, 1) & near(letter, 2))
+    odd = near(stand_in, 0) & (near(letter, -1) | near(letter, 1) | near(stand_in, 1) & near(letter, 2))
     odd |= near(letter, 0) & (near(lower, 0) == near(lower, 1)) & (near(lower, 1) == near(lower, 2))
 
     sign = letter | stand_in

@@ -101,7 +101,7 @@ def test_disguised_words_are_restored():
 
 @pytest.mark.parametrize(("disguised", "restored"), [
     ("a m o r o n", "a moron"), ("y o u i d i o t", "you idiot"), ("i.d.i.o.t", "idiot"), ("an i-d-i-o-t", "an idiot"), ("an id iot", "an idiot"),
-    ("an idiot!", "an idiot!"), ("you are in town", "you are in town"),
+    ("idio7", "idiot"), ("idi07", "idiot"), ("an idiot!", "an idiot!"), ("mor0n$", "morons"), ("you are in town", "you are in town"),
 ])
 def test_spacing_and_endings_are_restored(disguised, restored):
     import pyarrow as pa
