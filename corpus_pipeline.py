@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coalflow.llm.jobs import PSEUDONYM_KEY, word_tokenizer
 from coalflow.llm.packing import pack_documents
-from coalflow.llm.pseudonyms import pseudonymize
+from coalflow.llm.pseudonyms import free_name, pseudonymize
 from coalflow.llm.quality import keep_good
 from coalflow.llm.repeated_lines import remove_repeated_lines
 from coalflow.llm.similar_documents import group_similar
@@ -38,9 +38,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of every group of similar ones; of repeated rows, one stays."""
-    groups = group_similar(docs).groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("leads"))
-    return docs.join(groups.where("not leads"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keep the first document of every group of similar ones (null ``doc_id`` last); of repeated rows, one stays."""
+    row = free_name(docs, "row")
+    rows = docs.withColumn(row, F.xxhash64("doc_id", "text"))
+    groups = group_similar(rows.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
+    first = groups.distinct().join(rows.select(row, "doc_id").distinct(), row).groupBy("component_id").agg(F.min(place)[row].alias(row))
+    return rows.join(first.select(row), row, "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -68,6 +68,15 @@ def test_similar_documents_equal_all_pairs(docs):
     assert sorted(map(tuple, group_similar(docs).collect()), key=str) == want
 
 
+def test_one_document_of_a_group_stays_without_ids_too(spark):
+    from corpus_pipeline import drop_similar
+
+    one, two = (" ".join(f"{kind}{i}" for i in range(60)) for kind in "ab")
+    rows = [(None, f"{one} {end}") for end in "xyz"] + [(None, f"{two} x"), (7, f"{two} y"), (3, f"{two} z"), (3, f"{two} z"), (9, "alone"), (None, "")]
+    kept = drop_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((str(r.doc_id), r.text[:2]) for r in kept) == [("3", "b0"), ("9", "al"), ("None", ""), ("None", "a0")]
+
+
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     want = sorted(map(tuple, group_similar(docs).collect()), key=str)
     monkeypatch.setattr(similar_documents, "BLOCK", 5)
