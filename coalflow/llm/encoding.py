@@ -1,15 +1,16 @@
-"""Fast exact encoding with a word-level BPE tokenizer: every distinct word is encoded once per worker.
+"""Fast exact encoding with BPE tokenizers: every distinct word is encoded once per worker.
 
-The tokenizer's split pattern never joins characters across white space, so a text's ids are the
-concatenation of its words' ids.  Words are looked up in a table and only unknown ones reach the tokenizer,
+The tokenizers' split patterns never join a word with what follows it, so a text's ids are the concatenation
+of its words' ids.  Words are looked up in a table and only unknown ones reach the tokenizer,
 which makes encoding several times cheaper than passing whole texts.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ _CODES = np.arange(256)
 _IS_SPACE = (_CODES == 32) | ((_CODES >= 9) & (_CODES <= 13))
 _IS_STOP = (_CODES == ord(",")) | (_CODES == ord("."))
 _IS_ALNUM = np.array([chr(code).isalnum() and code < 128 for code in range(256)])
+# ASCII marks, but for the apostrophe of short forms and the bar that closes a special token.
+_IS_MARK = (_CODES > 32) & (_CODES < 127) & ~_IS_ALNUM & ~np.isin(_CODES, list(b"'|"))
 
 
 class _Words(dict):
@@ -39,7 +42,12 @@ class _Words(dict):
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizer file at ``path``; special tokens are never added."""
+    """Encodes texts with the word-level tokenizer file at ``path``; special tokens are never added."""
+
+    @staticmethod
+    def split(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
+        """Words of all texts, and how many come before each text's start and after the last."""
+        return _split(texts)
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker per core
@@ -57,17 +65,22 @@ class WordEncoder:
     def _encode_pending(self) -> None:
         pending, self.words.pending = self.words.pending, []
         if pending:
-            coded = [c.ids for c in self.tokenizer.encode_batch_fast(list(map(bytes.decode, pending)), add_special_tokens=False)]
-            sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+            ids, sizes = self.encode_words(pending)
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.counts = np.concatenate([self.counts, sizes])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, sizes.sum())])
+            self.ids = np.concatenate([self.ids, ids])
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each word has."""
+        coded = [c.ids for c in self.tokenizer.encode_batch_fast(list(map(bytes.decode, words)), add_special_tokens=False)]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        return np.fromiter(chain.from_iterable(coded), np.uint32, sizes.sum()), sizes
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by ``end_id``, and the bounds of each text within them."""
         if len(self.words) > TABLE_WORDS:
             self._reset()
-        words, words_before = _split(texts)
+        words, words_before = self.split(texts)
         row = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         del words
         self._encode_pending()
@@ -90,7 +103,8 @@ def _split(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
     """
     coded = [(text or "").encode() for text in texts]
     data = b"\n".join(coded) + b"\n"
-    if b"\xcc" not in data and b"\xcd" not in data:  # a combining accent can join differently after lowering
+    # A combining accent can join differently after lowering, and only in small letters does a special token count.
+    if not any(mark in data for mark in (b"\xcc", b"\xcd", b"<|")):
         data = data.lower()
     chars = np.frombuffer(data, np.uint8)
     stops = np.flatnonzero(_IS_STOP[chars])
@@ -105,10 +119,56 @@ def _split(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
     return chars.tobytes().split(), np.searchsorted(word_starts, text_starts)
 
 
+# No byte of UTF-8 text.
+_CUT = b"\xff"
+_PLAIN = re.compile(rb" [A-Za-z]+").fullmatch
+# Plain words encoded in one call to the tokenizer.
+GROUP = 256
+
+
+class ByteEncoder(WordEncoder):
+    """Encodes texts with a byte-level tokenizer file, which keeps white space and case."""
+
+    @staticmethod
+    def split(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
+        """Words with the white space before them, cut where the split pattern always cuts: before white space
+        that follows anything else, and before a mark that follows an ASCII letter or digit."""
+        coded = [(text or "").encode() for text in texts]
+        chars = np.frombuffer(b"".join(coded), np.uint8)
+        text_starts = np.cumsum([0, *map(len, coded)])
+        space = _IS_SPACE[chars]
+        cut = np.zeros(len(chars) + 1, bool)
+        cut[1:-1] = space[1:] & ~space[:-1] | _IS_MARK[chars[1:]] & _IS_ALNUM[chars[:-1]]
+        # Characters led by these bytes may be white space themselves, which joins with what follows.
+        cut[2:-1] &= chars[:-2] != 0xC2
+        cut[3:-1] &= (chars[:-3] < 0xE1) | (chars[:-3] > 0xE3)
+        cut[text_starts] = False
+        cuts = np.flatnonzero(cut)
+        words_before = np.searchsorted(cuts, text_starts) + np.arange(len(text_starts))
+        data = np.insert(chars, np.concatenate([text_starts[:-1], cuts]), _CUT[0])
+        return data.tobytes().split(_CUT)[1:], words_before
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As the method it replaces, but plain words go to the tokenizer in groups, which is faster: the
+        tokenizer parts a group at the spaces again, and says which word each id is of."""
+        plain = np.fromiter((_PLAIN(word) is not None for word in words), bool, len(words))
+        grouped = list(compress(words, plain))
+        texts = [b"".join(grouped[start : start + GROUP]).decode() for start in range(0, len(grouped), GROUP)]
+        coded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        sizes = np.empty(len(words), np.int64)
+        sizes[plain] = np.concatenate([np.empty(0, np.int64), *(np.bincount(c.word_ids) for c in coded)])
+        other_ids, sizes[~plain] = super().encode_words(list(compress(words, ~plain)))
+        ids = np.empty(sizes.sum(), np.uint32)
+        of_plain = np.repeat(plain, sizes)
+        ids[of_plain] = np.fromiter(chain.from_iterable(c.ids for c in coded), np.uint32, np.count_nonzero(of_plain))
+        ids[~of_plain] = other_ids
+        return ids, sizes
+
+
 @lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, kind: type[WordEncoder] = WordEncoder) -> WordEncoder:
     """The worker's encoder for a tokenizer file, kept between tasks."""
-    return WordEncoder(path)
+    return kind(path)
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES):

@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coalflow.llm.best_fit import pack_best_fit
 from coalflow.llm.exact_copies import mark_copies
 from coalflow.llm.nearest_vectors import nearest
 from coalflow.llm.packing import pack_documents
+from coalflow.llm.periodic_runs import collapse_runs
 from coalflow.llm.piece_dropout import encode_varied
 from coalflow.llm.pseudonyms import pseudonymize
 from coalflow.llm.quality import score_quality
@@ -16,6 +19,7 @@ from coalflow.llm.repeated_lines import remove_repeated_lines
 from coalflow.llm.similar_documents import group_similar
 from coalflow.llm.token_files import read_token_files, write_token_files
 from coalflow.llm.toxicity import score_toxicity
+from coalflow.llm.whitening import whiten
 from coalflow.session import run_dir
 
 
@@ -89,3 +93,30 @@ def varied_pieces(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest(_table(spark, root, "embeddings"))
+
+
+def byte_tokenizer() -> str:
+    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def best_fit_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into few sequences of at most 1024 tokens, with a digest of each piece."""
+    return pack_best_fit(_table(spark, root, "documents"), byte_tokenizer()).selectExpr(
+        "doc_id", "piece", "start", "cast(length as long) length", "crc32(ids) ids_crc32", "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The four leading whitened components of every vector; ``deviation`` is null where a long can't hold it."""
+    return whiten(_table(spark, root, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words in each document, and digests of all runs and of the collapsed text."""
+    found = collapse_runs(docs).withColumn(
+        "longest", F.expr("array_min(transform(runs, r -> struct(-r.length as less, r.start as start, r.period as period)))"))
+    return found.selectExpr(
+        "doc_id", "cast(size(runs) as long) n_runs", "longest.start", "-longest.less length", "longest.period",
+        "-1000 * longest.less div longest.period exponent_milli",
+        "sha2(array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), ''), 256) runs_sha256",
+        "sha2(collapsed, 256) collapsed_sha256")
