@@ -20,10 +20,11 @@ from coalflow.operators.parallel import spread_if_narrow
 from coalflow.operators.runs import barge_loads as _barge_loads
 from coalflow.operators.runs import reading_change as _reading_change
 from coalflow.operators.runs import state_runs
-from coalflow.plans import alerts, analyses, dashboard, explore, measures, network, quality, reports, requests, star
+from coalflow.plans import alerts, analyses, conform, dashboard, explore, measures, network, quality, reports, requests, star, upkeep
 from coalflow.session import job_dir, run_dir, use_utc
 from coalflow.sources import lake as lake_ops
 from coalflow.sources import telemetry
+from coalflow.sources.published import PublishedTables
 from coalflow.sources.tables import EVENT_TABLES, Lake
 from coalflow.streaming import alerts as alert_stream
 from coalflow.streaming import dashboard as dashboard_stream
@@ -564,6 +565,11 @@ def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
                                         lake.dim_stockpile, lake.dim_barge, lake.dim_jetty)
 
 
+def conform_events(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the cleaned event tables and the rows with unknown ids, and counts the values that are left."""
+    return conform.conform_events(open_lake(spark, root), job_dir(spark, "conformed", root))
+
+
 # ---- ingestion, export and lake maintenance ----
 
 def ingest_telemetry_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -574,6 +580,22 @@ def ingest_telemetry_batch(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/{telemetry.VALIDITY}")
 
 
+def update_star_from_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Takes all messages into the landed history and brings the three facts up to date; a later run takes in
+    only messages that are new since."""
+    lake, store = open_lake(spark, root), PublishedTables(spark, job_dir(spark, "facts", root))
+    upkeep.take_in_messages(store, lake, lake.messages)
+    return upkeep.facts_by_day(store)
+
+
+def recover_bad_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Lands what can be recovered of the messages that the ingestion sets aside."""
+    out = run_dir(spark, "recovery")
+    parsed = telemetry.parse_messages(spread_if_narrow(open_lake(spark, root).messages))
+    telemetry.quarantined(parsed).write.parquet(f"{out}/quarantine")
+    return telemetry.recover_messages(spark.read.parquet(f"{out}/quarantine"), out)
+
+
 def export_events_json(spark: SparkSession, root: str) -> DataFrame:
     """Writes the hauling events as JSON lines and returns the written lines."""
     out = f"{run_dir(spark, 'export')}/hauling_events"
