@@ -28,6 +28,7 @@ from coalflow.sources.published import PublishedTables
 from coalflow.sources.tables import EVENT_TABLES, Lake
 from coalflow.streaming import alerts as alert_stream
 from coalflow.streaming import dashboard as dashboard_stream
+from coalflow.streaming import fleet as fleet_stream
 from coalflow.streaming import ingest as ingest_stream
 from coalflow.streaming import mirror as mirror_stream
 from coalflow.streaming import state as state_stream
@@ -631,23 +632,28 @@ def ingest_telemetry_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def maintain_current_state(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "current_state", root)
-    lake = open_lake(spark, root)
-    query = state_stream.start_current_state(
-        lake.stream("hauling_events"), lake.stream("stockpile_events"), lake.stream("barge_loading_events"),
-        f"{out}/current_state", f"{out}/checkpoint", trigger=DRAIN)
-    query.awaitTermination()
-    return spark.read.parquet(f"{out}/current_state")
+    lake, store = open_lake(spark, root), PublishedTables(spark, f"{out}/tables")
+    state_stream.start_current_state(*[lake.stream(table) for table in EVENT_TABLES], store, f"{out}/checkpoint",
+                                     trigger=DRAIN).awaitTermination()
+    return state_stream.stored_state(store)
+
+
+def fleet_size_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Adds the readings that are new since the last run to the stored daily summaries, and answers from those."""
+    out = job_dir(spark, "fleet_size", root)
+    store = PublishedTables(spark, f"{out}/tables")
+    fleet_stream.start_fleet_summaries(open_lake(spark, root).stream("hauling_events"), store, f"{out}/checkpoint",
+                                       trigger=DRAIN).awaitTermination()
+    return fleet_stream.fleet_size_by_period(store)
 
 
 def mirror_events_to_lake(spark: SparkSession, root: str) -> DataFrame:
     out = job_dir(spark, "mirror", root)
     lake = open_lake(spark, root)
-    paths = {}
-    for table in EVENT_TABLES:
-        paths[table] = f"{out}/lake/{table}"
-        mirror_stream.start_mirror(lake.stream(table), paths[table], f"{out}/checkpoint/{table}",
-                                   trigger=DRAIN).awaitTermination()
-    return mirror_stream.mirror_counts(spark, paths)
+    stores = {table: PublishedTables(spark, f"{out}/lake/{table}") for table in EVENT_TABLES}
+    for table, store in stores.items():
+        mirror_stream.start_mirror(lake.stream(table), store, table, f"{out}/checkpoint/{table}", trigger=DRAIN).awaitTermination()
+    return mirror_stream.mirror_counts(stores)
 
 
 def stream_trend(spark: SparkSession, root: str) -> DataFrame:

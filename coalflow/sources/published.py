@@ -19,9 +19,12 @@ from pyspark.sql import types as T
 
 from coalflow.sources.lake import MAX_RECORDS_PER_FILE
 
-# Folders by part, for one table.
+# Folders or files by part, for one table.
 Parts = dict[str, list[str]]
 WHOLE = "whole"
+# The last batch of each stream, kept in the list like a table.
+BATCHES = "_batches"
+MB = 1_000_000
 
 
 class PublishedTables:
@@ -53,6 +56,14 @@ class PublishedTables:
         folders = [folder for held in parts.values() for folder in held]
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
+    def files(self, parts: Parts) -> dict[str, dict[str, int]]:
+        """The data files of each part and their sizes in bytes."""
+        held: dict[str, dict[str, int]] = {}
+        for part, places in parts.items():
+            listed = [status for place in places for status in self._files.listStatus(self._path(place))]
+            held[part] = {status.getPath().toString(): status.getLen() for status in listed if not status.getPath().getName().startswith(("_", "."))}
+        return held
+
     def write(self, rows: DataFrame, part: str | None = None) -> Parts:
         """Store rows, by the values of the column ``part`` if given, without publishing them."""
         target = f"{self.folder}/data/{uuid.uuid4().hex}"
@@ -62,11 +73,48 @@ class PublishedTables:
         # The column stays in the files too, so that a part can be read on its own.
         keyed = rows.withColumn("_part", F.col(part)).hint("rebalance", "_part")
         keyed.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("_part").parquet(target)
+        return self._written(target)
+
+    def _written(self, target: str) -> Parts:
         return {name.removeprefix("_part="): [f"{target}/{name}"] for name in self._names(target) if name.startswith("_part=")}
 
-    def publish(self, replaced: dict[str, Parts] | None = None, added: dict[str, Parts] | None = None) -> None:
-        """Make a new state visible: ``replaced`` parts are exchanged, ``added`` folders join their parts."""
+    def merge_small_files(self, table: str, schema: T.StructType | str, part: str, least: int = 200 * MB, best: int = 228 * MB) -> None:
+        """Merge the files of ``table`` that are smaller than ``least`` bytes, within each part.
+
+        They become one file, or files of about ``best`` bytes.  Files of the right size are left alone, as are parts in
+        which merging would not save a file, so a second run changes nothing.  ``part`` is the column that parts go by.
+        """
+        files, small, counts = self.files(self.tables()[table]), {}, {}
+        for name, sizes in files.items():
+            found = [place for place, size in sizes.items() if size < least]
+            count = max(1, round(sum(sizes[place] for place in found) / best))
+            if count < len(found):
+                small[name], counts[name] = found, count
+        if not small:
+            return
+        target = f"{self.folder}/data/{uuid.uuid4().hex}"
+        # Rows are dealt by what they hold, so a repeated task deals them alike.
+        pieces = F.create_map(*[F.lit(value) for pair in counts.items() for value in pair])[F.col("_part")]
+        rows = self.read(small, schema).withColumn("_part", F.col(part).cast("string"))
+        dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(*rows.columns), pieces))
+        dealt.repartition(sum(counts.values()), "_part", "_piece").drop("_piece").write.partitionBy("_part").parquet(target)
+        merged = self._written(target)
+        for name, places in merged.items():
+            places += [place for place in files[name] if place not in small[name]]
+        self.publish(replaced={table: merged})
+
+    def publish(self, replaced: dict[str, Parts] | None = None, added: dict[str, Parts] | None = None,
+                batch: tuple[str, int] | None = None) -> None:
+        """Make a new state visible: ``replaced`` parts are exchanged, ``added`` folders join their parts.
+
+        ``batch`` names a stream and its batch; one that was published before changes nothing.
+        """
         version, tables = self.version(), self.tables()
+        if batch:
+            done = tables.setdefault(BATCHES, {})
+            if batch[1] <= int(done.get(batch[0], ["-1"])[0]):
+                return
+            done[batch[0]] = [str(batch[1])]
         for table, parts in (replaced or {}).items():
             tables.setdefault(table, {}).update(parts)
         for table, parts in (added or {}).items():

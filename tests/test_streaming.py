@@ -12,11 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from coalflow import jobs
+from coalflow.functions.columns import date_key
 from coalflow.operators.latest import latest_per_key
 from coalflow.session import run_dir
+from coalflow.sources.published import PublishedTables
 from coalflow.sources.tables import BARGE, EVENT_TABLES, HAULING, STOCKPILE, Lake
 from coalflow.streaming import alerts as alert_stream
-from coalflow.streaming import ingest, mirror, state, trend
+from coalflow.streaming import fleet, ingest, mirror, state, trend
 
 DRAIN = {"availableNow": True}
 
@@ -71,12 +73,16 @@ def test_current_state_equals_latest_rows(spark, sf001, work):
     for t in EVENT_TABLES:
         _land(halves[t][1], src.path(t))  # the later half first: the earlier rows then arrive late
     streams = [src.stream(t) for t in EVENT_TABLES]
-    state.start_current_state(*streams, f"{work}/state", f"{work}/ck", DRAIN).awaitTermination()
+    store = PublishedTables(spark, f"{work}/state")
+    state.start_current_state(*streams, store, f"{work}/ck", DRAIN).awaitTermination()
+    held = state.stored_state(store)  # this reader keeps the table as it was
+    first = held.collect()
     for t in EVENT_TABLES:
         _land(halves[t][0], src.path(t))
     streams = [src.stream(t) for t in EVENT_TABLES]
-    state.start_current_state(*streams, f"{work}/state", f"{work}/ck", DRAIN).awaitTermination()
-    got = spark.read.parquet(f"{work}/state")
+    state.start_current_state(*streams, store, f"{work}/ck", DRAIN).awaitTermination()
+    assert sorted(held.collect()) == sorted(first)
+    got = state.stored_state(store)
     want = state.current_state(lake.hauling, lake.stockpile, lake.barge)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     trucks = latest_per_key(lake.hauling, "truck_id").select(
@@ -84,18 +90,90 @@ def test_current_state_equals_latest_rows(spark, sf001, work):
     assert got.where("entity_type = 'truck'").drop("entity_type").exceptAll(trucks).count() == 0
 
 
+def test_state_buckets_change_only_with_newer_readings(spark, work):
+    # Made-up readings of 40 trucks; then one newer reading, and older and repeated ones.
+    t0 = datetime(2025, 6, 1)
+    def readings(rows):
+        hauling = spark.createDataFrame([(truck, time, None, None, 1.0, 2.0, "idle", "R", "idle") for truck, time in rows], HAULING)
+        return state._all_readings(hauling, spark.createDataFrame([], STOCKPILE), spark.createDataFrame([], BARGE))
+
+    store = PublishedTables(spark, f"{work}/state")
+    state.upsert_state(store, readings([(f"T{i}", t0) for i in range(40)]))
+    before = store.tables()[state.STATE]
+    state.upsert_state(store, readings([("T1", t0), ("T2", t0 - timedelta(days=1))]))
+    assert store.version() == 1
+    state.upsert_state(store, readings([("T1", t0 + timedelta(days=1)), ("T2", t0)]))
+    after = store.tables()[state.STATE]
+    assert len([part for part in after if after[part] != before.get(part)]) == 1
+    assert {r.entity_id: r.timestamp for r in state.stored_state(store).collect()} == {
+        f"T{i}": t0 + timedelta(days=i == 1) for i in range(40)}
+
+
+def test_fleet_summaries_count_each_truck_once_a_period(spark, work):
+    # Made-up readings: a Sunday, a Monday and the next month; T1 comes every day, and 500 trucks on the Monday.
+    days = [datetime(2025, 6, 29, 23), datetime(2025, 6, 30), datetime(2025, 7, 1, 5)]
+    rows = [("T1", day) for day in days] + [("t1", days[0])] + [(f"M{i}", days[1]) for i in range(500)]
+    src = Lake(spark, f"{work}/src", suffix="")
+    store = PublishedTables(spark, f"{work}/tables")
+
+    def take(part):
+        _land(spark.createDataFrame([(t, day, None, None, 1.0, 2.0, "idle", "R", "idle") for t, day in part], HAULING), src.path("hauling_events"))
+        fleet.start_fleet_summaries(src.stream("hauling_events"), store, f"{work}/ck", DRAIN).awaitTermination()
+
+    take(rows[:300])
+    sunday = store.tables()[fleet.SUMMARIES]["20250629"]
+    take(rows[300:] + rows[4:100])
+    assert store.tables()[fleet.SUMMARIES]["20250629"] == sunday
+    got = {(r.period, str(r.period_start)): r.truck_estimate for r in fleet.fleet_size_by_period(store).collect()}
+    want = {("day", "2025-06-29"): 2, ("day", "2025-06-30"): 501, ("day", "2025-07-01"): 1, ("week", "2025-06-23"): 2,
+            ("week", "2025-06-30"): 501, ("month", "2025-06-01"): 502, ("month", "2025-07-01"): 1}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) <= 0.05 * want[k] for k in want)
+
+
 def test_mirror_copies_every_row_once(spark, sf001, work):
     lake = Lake(spark, sf001)
-    src = Lake(spark, f"{work}/src", suffix="")
-    parts = _parts(lake.barge, "timestamp", 2)
-    _land(parts[0], src.path("barge_loading_events"))
-    mirror.start_mirror(src.stream("barge_loading_events"), f"{work}/lake", f"{work}/ck", DRAIN).awaitTermination()
-    _land(parts[1], src.path("barge_loading_events"))
-    mirror.start_mirror(src.stream("barge_loading_events"), f"{work}/lake", f"{work}/ck", DRAIN).awaitTermination()
-    mirrored = spark.read.parquet(f"{work}/lake").drop("date_key")
-    source = lake.barge
-    assert mirrored.select(*source.columns).exceptAll(source).count() == 0
-    assert source.exceptAll(mirrored.select(*source.columns)).count() == 0
+    src, store, table = Lake(spark, f"{work}/src", suffix=""), PublishedTables(spark, f"{work}/lake"), "barge_loading_events"
+    for part in _parts(lake.barge, "timestamp", 2):
+        _land(part, src.path(table))
+        mirror.start_mirror(src.stream(table), store, table, f"{work}/ck", DRAIN).awaitTermination()
+    copied = mirror.mirrored(store, table).drop("date_key")
+    assert copied.exceptAll(lake.barge).count() == 0 and lake.barge.exceptAll(copied).count() == 0
+    # A batch replayed after a restart is not added again.
+    version = store.version()
+    store.publish(added={table: {"20250601": ["nowhere"]}}, batch=(table, 1))
+    assert store.version() == version
+
+
+def test_merging_files_leaves_rows_and_readers_alone(spark, sf001, work, monkeypatch):
+    table, barge = "barge_loading_events", Lake(spark, sf001).barge.withColumn("date_key", date_key("timestamp"))
+    store = PublishedTables(spark, f"{work}/lake")
+    for part in [*_parts(barge, "timestamp", 3), barge]:  # every row twice
+        store.publish(added={table: store.write(part, "date_key")})
+    reader = mirror.mirrored(store, table)
+    want = barge.unionByName(barge)
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "publish", lambda **_: (_ for _ in ()).throw(OSError("made up for the test")))
+        with pytest.raises(OSError):
+            mirror.merge_small_files({table: store})
+    for rows in (reader, mirror.mirrored(store, table)):
+        assert rows.exceptAll(want).isEmpty() and want.exceptAll(rows).isEmpty()
+    report = mirror.merge_small_files({table: store}).collect()
+    assert all(r.files_after == 1 < r.files_before for r in report) and sum(r.row_count for r in report) == want.count()
+    version = store.version()
+    assert all(r.files_before == r.files_after == 1 for r in mirror.merge_small_files({table: store}).collect())
+    assert store.version() == version
+    for rows in (reader, mirror.mirrored(store, table)):
+        assert rows.exceptAll(want).isEmpty() and want.exceptAll(rows).isEmpty()
+
+
+def test_merged_files_have_the_size_asked_for(spark, work):
+    store, schema = PublishedTables(spark, f"{work}/sizes"), "day int, text string"
+    rows = spark.range(40_000).selectExpr("cast(id % 2 as int) day", "sha2(cast(id as string), 512) text").repartition(8)
+    for _ in range(3):
+        store.publish(added={"t": store.write(rows.where("day = 0 or text < '4'"), "day")})
+    store.merge_small_files("t", schema, "day", least=2 * 10**6, best=2_300_000)
+    sizes = {part: sorted(held.values()) for part, held in store.files(store.tables()["t"]).items()}
+    assert len(sizes["1"]) == 1 and len(sizes["0"]) > 1 and all(1.5e6 < size < 3.2e6 for size in sizes["0"])
 
 
 def test_trend_stream_equals_batch(spark, sf001, work):
