@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coalflow.functions.clock import instant, ts_lit, upto
@@ -18,7 +18,6 @@ from coalflow.operators.joins import small
 from coalflow.operators.sequence import (
     BUCKET,
     DEFAULT_BUCKET_SECONDS,
-    bucket_of,
     local_segments,
     number_partials,
     ordered_neighbors,
@@ -85,37 +84,21 @@ def state_runs(
     )
 
 
-def open_runs(
-    df: DataFrame,
-    key: str,
-    value: str,
-    as_of: datetime | str,
-    ts: str = "timestamp",
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-) -> DataFrame:
+def open_runs(df: DataFrame, key: str, value: str, as_of: datetime | str, ts: str = "timestamp") -> DataFrame:
     """The run still open at ``as_of`` for each key: same columns as :func:`state_runs`, ``is_open`` true.
 
-    The readings are first summed up by key, value and time bucket, which sends no row across the network.
-    From this small table follows each key's break: the last position of any value but its latest one (null
-    counts as a value).  The open run is everything after it.  Later buckets count as a whole, and only the
-    bucket of the break is read again, row by row.
+    The last position of each value of a key comes first, which sends no reading across the network.  The last
+    of these positions belongs to the open run, and the one before it is where that run's predecessor ended (null
+    counts as a value).  Everything after it is the open run, found in a second pass over the readings.
     """
-    rows = upto(df, as_of, ts).withColumn(BUCKET, bucket_of(F.col(ts), bucket_seconds))
-    pos = F.struct(*[F.col(c) for c in row_order(df, key, ts)])
-    sums = materialize(rows.groupBy(key, value, BUCKET).agg(
-        F.max(pos).alias("_p"), F.min(ts).alias("_start"), F.count(F.lit(1)).alias("_readings")))
-    latest = sums.groupBy(key).agg(F.max(F.struct(F.col("_p"), F.col(value).alias("_v"))).alias("_last"))
-    other = ~F.col(value).eqNullSafe(F.col("_last._v"))
-    breaks = materialize(
-        sums.join(latest, key).groupBy(key).agg(
-            F.first("_last._v").alias("_open_value"), F.max(F.when(other, F.col("_p"))).alias("_break"))
-        .withColumn("_break_bucket", bucket_of(F.col("_break")[ts], bucket_seconds)))
-    whole = sums.join(breaks, key).where(F.col("_break").isNull() | (F.col(BUCKET) > F.col("_break_bucket")))
-    at_break = small(breaks.where(F.col("_break").isNotNull()).withColumnRenamed("_break_bucket", BUCKET))
-    rest = rows.join(at_break, [key, BUCKET]).where(pos > F.col("_break")).groupBy(key).agg(
-        F.first("_open_value").alias("_open_value"), F.min(ts).alias("_start"), F.count(F.lit(1)).alias("_readings"))
-    runs = whole.select(rest.columns).union(rest).groupBy(key).agg(
-        F.first("_open_value").alias(value), F.min("_start").alias("run_start"), F.sum("_readings").alias("readings"))
+    rows = upto(df, as_of, ts)
+    position = F.struct(*[F.col(c) for c in row_order(df, key, ts)])
+    last = rows.groupBy(key, value).agg(F.max(position).alias("_last"))
+    newest_first = Window.partitionBy(key).orderBy(F.desc("_last"))
+    ends = last.withColumn("_place", F.row_number().over(newest_first)).where(F.col("_place") <= 2).groupBy(F.col(key).alias("_key")).agg(
+        F.max(F.when(F.col("_place") == 2, F.col("_last"))).alias("_break"))
+    runs = rows.join(small(materialize(ends)), F.col(key) == F.col("_key")).where(F.col("_break").isNull() | (position > F.col("_break"))).groupBy(key).agg(
+        F.first(value).alias(value), F.min(ts).alias("run_start"), F.count(F.lit(1)).alias("readings"))
     end = ts_lit(instant(as_of))
     return runs.select(key, value, "run_start", end.alias("run_end"), minutes_between("run_start", end).alias("minutes"),
                        "readings", F.lit(True).alias("is_open"))

@@ -40,9 +40,12 @@ def _null_if_zero(c: Column) -> Column:
     return F.when(c == 0, F.lit(None)).otherwise(c)
 
 
-def hauling_measures(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def hauling_measures(fact: DataFrame, by: Sequence[str] = (), trucks_as: str | None = None) -> DataFrame:
     """Hauling measures per ``by`` group over fact_hauling rows (one row when ``by`` is empty).
 
+    Readings without a truck id count in tons and trips, but not as a truck.  The number of trucks is added
+    under the name ``trucks_as`` if given.
+
     Columns: by..., total_tonnage, total_trips, avg_payload_per_trip, avg_cycle_time, tonnage_vs_target,
     active_trucks, idle_trucks, truck_utilization.
     """
@@ -58,14 +61,15 @@ def hauling_measures(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.max(not_equal_exact("status", "idle")).alias("_active"),
         F.max(F.coalesce(F.col("status") == "idle", F.lit(False))).alias("_idle"),
     )
+    known = F.col("truck_id").isNotNull()
     agg = per_truck.groupBy(*by).agg(
         F.sum("_tons").alias("_tons"),
         F.sum("_trips").alias("_trips"),
         F.sum("_cyc_sum").alias("_cyc_sum"),
         F.sum("_cyc_n").alias("_cyc_n"),
-        F.count(F.when(F.col("_active"), 1)).alias("_active_n"),
-        F.count(F.when(F.col("_idle"), 1)).alias("_idle_n"),
-        F.count(F.lit(1)).alias("_trucks"),
+        F.count(F.when(known & F.col("_active"), 1)).alias("_active_n"),
+        F.count(F.when(known & F.col("_idle"), 1)).alias("_idle_n"),
+        F.count("truck_id").alias("_trucks"),
     )
     total_tonnage = F.when(F.col("_trips") > 0, F.col("_tons").cast("double"))
     total_trips = _null_if_zero(F.col("_trips"))
@@ -80,6 +84,7 @@ def hauling_measures(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         active.alias("active_trucks"),
         _null_if_zero(F.col("_idle_n")).alias("idle_trucks"),
         F.when(active.isNull(), F.lit(0.0)).otherwise(active / F.col("_trucks")).alias("truck_utilization"),
+        *([F.col("_trucks").alias(trucks_as)] if trucks_as else []),
     )
 
 

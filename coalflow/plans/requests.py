@@ -12,6 +12,7 @@ from coalflow.functions.columns import (
     MICROS_PER_HOUR, MICROS_PER_MINUTE, boundaries_crossed, equals_exact, exact_avg, exact_sum, in_exact,
     not_equal_exact, safe_divide, shift_of, utc_date,
 )
+from coalflow.session import materialize
 
 DAILY_TARGET_TON = 15_000.0
 
@@ -154,25 +155,27 @@ def _shift_number(ts: str = "timestamp") -> Column:
 
 
 def _held_at_shift_ends(events: DataFrame, key: str, shifts: DataFrame) -> DataFrame:
-    """For every shift, each entity's latest row before its end, however old.
+    """For every shift in ``shifts``, each entity's latest row before its end, however old.
 
-    The last row of each entity and shift comes first, which leaves little to carry into later shifts.
+    The last row of each entity and shift comes first, which leaves little to carry into later shifts.  Rows are carried
+    along the ``place`` of shifts that exist, so one reading with a wrong date adds one shift and not all up to it.
     """
     rest = [c for c in events.columns if c not in (key, "timestamp", "date_key")]
-    last = events.groupBy(key, _shift_number().alias("number")).agg(F.max(F.struct("timestamp", *rest)).alias("row")).select(
-        key, "number", *(F.col(f"row.{c}").alias(c) for c in rest))
-    until = F.lead("number").over(Window.partitionBy(key).orderBy("number"))
-    newest = shifts.agg((F.max("number") + 1).alias("newest"))
-    held = last.withColumn("until", until).crossJoin(newest).select(
-        *rest, F.explode(F.sequence("number", F.coalesce("until", "newest") - 1)).alias("at_shift")
-    ).withColumnRenamed("at_shift", "number")
-    return held.join(shifts, "number", "left_semi")
+    last = events.groupBy(key, _shift_number().alias("number")).agg(F.max(F.struct("timestamp", *rest)).alias("row")).join(
+        shifts, "number").select(key, "place", *(F.col(f"row.{c}").alias(c) for c in rest))
+    until = F.lead("place").over(Window.partitionBy(key).orderBy("place"))
+    end = shifts.agg((F.max("place") + 1).alias("end"))
+    held = last.withColumn("until", until).crossJoin(end).select(
+        *rest, F.explode(F.sequence("place", F.coalesce("until", "end") - 1)).alias("at_place"))
+    return held.join(shifts.withColumnRenamed("place", "at_place"), "at_place")
 
 
 def shift_summary(hauling: DataFrame, stockpile: DataFrame, barge: DataFrame) -> DataFrame:
     """Production, fleet use and shipping in every work shift, and stock and barges at its end."""
     number = _shift_number().alias("number")
     shifts = hauling.select(number).distinct().union(stockpile.select(number).distinct()).union(barge.select(number).distinct()).distinct()
+    # There are two shifts a day, so one task numbers them all.
+    shifts = materialize(shifts.withColumn("place", F.row_number().over(Window.orderBy("number"))))
     trucks = hauling.groupBy(number, "truck_id").agg(
         F.sum(F.when(equals_exact("status", "unloaded"), F.col("payload_ton").cast("decimal(38,8)"))).alias("tons"),
         F.max(not_equal_exact("status", "idle")).alias("works"))
@@ -183,7 +186,7 @@ def shift_summary(hauling: DataFrame, stockpile: DataFrame, barge: DataFrame) ->
     stock = _held_at_shift_ends(stockpile, "stockpile_id", shifts).groupBy("number").agg(
         exact_sum("estimated_tonnage").alias("stock_on_hand"), F.count_if(F.col("level_percentage") < 30).alias("low_stockpiles"))
     barges = _held_at_shift_ends(barge, "barge_id", shifts).groupBy("number").agg(F.count_if(F.col("status") == "loading").alias("barges_loading"))
-    joined = shifts
+    joined = shifts.drop("place")
     for part in (hauled, shipped, stock, barges):
         joined = joined.join(part, "number", "left")
     return joined.select(

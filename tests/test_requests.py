@@ -60,6 +60,13 @@ def test_shift_summary_carries_stock_forward(spark):
     assert got == [(1, 30.0, 30 / 15000, 0.5, None, 100.0, 1, 0), (2, None, None, 1.0, 7.0, 100.0, 1, 0)]
 
 
+def test_a_reading_with_a_wrong_date_adds_one_shift(spark):
+    hauling = spark.createDataFrame([truck("T", 420)], HAULING)
+    stockpile = spark.createDataFrame([("S", day, 20.0, 100.0, 500.0, "Q", 30.0) for day in (DAY + timedelta(hours=7), datetime(9999, 6, 1, 7))], STOCKPILE)
+    got = requests.shift_summary(hauling, stockpile, spark.createDataFrame([], BARGE)).orderBy("shift_date").collect()
+    assert [(r.shift_date.year, r.stock_on_hand) for r in got] == [(DAY.year, 100.0), (9999, 100.0)]
+
+
 def test_status_slicer_reaches_only_some_cards(spark):
     jetties = spark.createDataFrame([("J", "Jetty", "North Port", 1, 1.0), ("K", "Other", "South Port", 1, 1.0)], DIM_JETTY)
     rows = [("B", DAY, "J", 100.0, 5.0, 9.0, "loading", None), ("B", DAY, "J", 0.0, 9.0, 9.0, "loaded", None),

@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from coalflow.functions.columns import shift_of
 from coalflow.plans import explore, star
 from coalflow.plans.measures import ALL_MEASURES
 from coalflow.plans.slicing import StarTables, evaluate_measures
-from coalflow.sources.tables import HAULING, Lake
+from coalflow.sources.tables import BARGE, DIM_JETTY, HAULING, STOCKPILE, Lake
 
 AS_OF = datetime(2025, 6, 14, 18, 0)
 
@@ -83,3 +84,25 @@ def test_measures_add_up_and_slicers_stay_in_their_fact(spark, sf001):
     assert row.total_trips < total.total_trips and row.avg_temperature == total.avg_temperature
     everything = evaluate_measures(tables, list(ALL_MEASURES), by=["full_date"])
     assert everything.columns == ["full_date", *ALL_MEASURES]
+
+
+def test_a_measure_with_a_status_condition_ignores_the_status_slicer(spark):
+    # Made-up readings: T1 delivers 30 t and hauls 31 t, T2 idles, and one delivery of 5 t has no truck id.
+    day = datetime(2025, 6, 1)
+    hauls = [("T1", "unloaded", 30.0), ("T1", "loaded", 31.0), ("T2", "idle", 0.0), (None, "unloaded", 5.0)]
+    loads = [("B1", "JT-1", "loaded", 70.0), ("B1", "JT-1", "loading", 60.0), ("B2", "JT-2", "departed", 8.0)]
+    dims = {"dim_jetty": spark.createDataFrame([("JT-1", "", "North", 1, 1.0), ("JT-2", "", "South", 1, 1.0)], DIM_JETTY)}
+    tables = StarTables(
+        star.fact_hauling(spark.createDataFrame([(t, day, None, None, 1.0, p, s, "R", s) for t, s, p in hauls], HAULING)),
+        star.fact_stockpile(spark.createDataFrame([], STOCKPILE)),
+        star.fact_barge_loading(spark.createDataFrame([(b, day, j, 900.0, t, 100.0, s, None) for b, j, s, t in loads], BARGE)), dims)
+    names = ["truck_utilization", "total_tonnage", "active_trucks", "total_shipped", "loading_efficiency"]
+    assert tuple(evaluate_measures(tables, names).first()) == (0.5, 35.0, 1, 78.0, 138 / 300)
+    assert tuple(evaluate_measures(tables, names, slicers={"status": ["loaded"]}).first()) == (1.0, 35.0, 1, 78.0, 0.7)
+    by_status = evaluate_measures(tables, ["total_tonnage", "truck_utilization"], by=["status"]).collect()
+    assert {r.status: (r.total_tonnage, r.truck_utilization) for r in by_status} == {
+        "unloaded": (35.0, 1.0), "loaded": (35.0, 1.0), "idle": (35.0, 1.0)}
+    north = evaluate_measures(tables, ["total_shipped", "total_tonnage"], slicers={"location": ["North"]}).first()
+    assert tuple(north) == (70.0, 35.0)
+    with pytest.raises(ValueError, match="colour"):
+        evaluate_measures(tables, names, slicers={"colour": ["red"]})
