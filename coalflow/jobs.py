@@ -20,7 +20,7 @@ from coalflow.operators.parallel import spread_if_narrow
 from coalflow.operators.runs import barge_loads as _barge_loads
 from coalflow.operators.runs import reading_change as _reading_change
 from coalflow.operators.runs import state_runs
-from coalflow.plans import alerts, analyses, conform, dashboard, explore, measures, network, quality, reports, requests, star, upkeep
+from coalflow.plans import alerts, analyses, conform, dashboard, episodes, explore, measures, network, quality, reports, requests, star, upkeep
 from coalflow.session import job_dir, run_dir, use_utc
 from coalflow.sources import lake as lake_ops
 from coalflow.sources import telemetry
@@ -566,6 +566,15 @@ def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
                                         lake.dim_stockpile, lake.dim_barge, lake.dim_jetty)
 
 
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    lake = open_lake(spark, root)
+    return episodes.alert_incidents(lake.stockpile, lake.barge, REPLAY_AS_OF)
+
+
+def haul_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.haul_cycles(open_lake(spark, root).hauling)
+
+
 def conform_events(spark: SparkSession, root: str) -> DataFrame:
     """Writes the cleaned event tables and the rows with unknown ids, and counts the values that are left."""
     return conform.conform_events(open_lake(spark, root), job_dir(spark, "conformed", root))
