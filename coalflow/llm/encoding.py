@@ -16,11 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 
-# A worker's word table starts afresh beyond this many words; results do not depend on it.
+# Beyond this many words a worker's table drops those met once only; results do not depend on it.
 TABLE_WORDS = 600_000
 # Batches are encoded in slices of about this many characters, so memory does not follow the batch size.
 SLICE_BYTES = 2_000_000
 
+# Plain words encoded in one call to the tokenizer.
+GROUP = 256
+
 _CODES = np.arange(256)
 _IS_SPACE = (_CODES == 32) | ((_CODES >= 9) & (_CODES <= 13))
 _IS_STOP = (_CODES == ord(",")) | (_CODES == ord("."))
@@ -44,6 +47,9 @@ class _Words(dict):
 class WordEncoder:
     """Encodes texts with the word-level tokenizer file at ``path``; special tokens are never added."""
 
+    # Words that the split pattern leaves whole, and what stands between them.
+    PLAIN, BETWEEN = re.compile(rb"[a-z]+").fullmatch, b" "
+
     @staticmethod
     def split(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
         """Words of all texts, and how many come before each text's start and after the last."""
@@ -54,13 +60,23 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self._reset()
-
-    def _reset(self) -> None:
         self.words = _Words()
         self.ids = np.empty(0, np.uint32)
         self.starts = np.empty(0, np.int64)
         self.counts = np.empty(0, np.int64)
+        self.uses = np.empty(0, np.int64)
+
+    def _drop_rare(self) -> None:
+        """Keep the words met more than once, if they fill half the table at most."""
+        kept = self.uses > 1
+        if np.count_nonzero(kept) > TABLE_WORDS // 2:
+            kept[:] = False
+        words, self.words = compress(self.words, kept.tolist()), _Words()
+        self.words.update(zip(words, range(len(kept))))
+        self.ids = self.ids[np.repeat(kept, self.counts)]
+        self.counts = self.counts[kept]
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.uses = np.zeros(len(self.counts), np.int64)
 
     def _encode_pending(self) -> None:
         pending, self.words.pending = self.words.pending, []
@@ -71,19 +87,36 @@ class WordEncoder:
             self.ids = np.concatenate([self.ids, ids])
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words, and how many each word has."""
-        coded = [c.ids for c in self.tokenizer.encode_batch_fast(list(map(bytes.decode, words)), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        return np.fromiter(chain.from_iterable(coded), np.uint32, sizes.sum()), sizes
+        """Ids of all words, and how many each word has.
+
+        Plain words go to the tokenizer in groups, which is faster: it parts a group at the spaces again, and says
+        which word each id is of.
+        """
+        plain = np.fromiter((self.PLAIN(word) is not None for word in words), bool, len(words))
+        grouped = list(compress(words, plain))
+        texts = [self.BETWEEN.join(grouped[start : start + GROUP]).decode() for start in range(0, len(grouped), GROUP)]
+        coded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        sizes = np.empty(len(words), np.int64)
+        sizes[plain] = np.concatenate([np.empty(0, np.int64), *(np.bincount(c.word_ids) for c in coded)])
+        others = [c.ids for c in self.tokenizer.encode_batch_fast([word.decode() for word in compress(words, ~plain)], add_special_tokens=False)]
+        sizes[~plain] = np.fromiter(map(len, others), np.int64, len(others))
+        ids = np.empty(sizes.sum(), np.uint32)
+        of_plain = np.repeat(plain, sizes)
+        ids[of_plain] = np.fromiter(chain.from_iterable(c.ids for c in coded), np.uint32, np.count_nonzero(of_plain))
+        ids[~of_plain] = np.fromiter(chain.from_iterable(others), np.uint32, len(ids) - np.count_nonzero(of_plain))
+        return ids, sizes
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each followed by ``end_id``, and the bounds of each text within them."""
         if len(self.words) > TABLE_WORDS:
-            self._reset()
+            self._drop_rare()
         words, words_before = self.split(texts)
         row = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
         del words
         self._encode_pending()
+        uses = np.bincount(row, minlength=len(self.words))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
         sizes = self.counts[row]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         source = np.repeat(self.starts[row] - ends[:-1], sizes) + np.arange(ends[-1])
@@ -121,14 +154,13 @@ def _split(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
 
 # No byte of UTF-8 text.
 _CUT = b"\xff"
-_PLAIN = re.compile(rb" [A-Za-z]+").fullmatch
-# Plain words encoded in one call to the tokenizer.
-GROUP = 256
 
 
 class ByteEncoder(WordEncoder):
     """Encodes texts with a byte-level tokenizer file, which keeps white space and case."""
 
+    PLAIN, BETWEEN = re.compile(rb" [A-Za-z]+").fullmatch, b""
+
     @staticmethod
     def split(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
         """Words with the white space before them, cut where the split pattern always cuts: before white space
@@ -148,22 +180,6 @@ class ByteEncoder(WordEncoder):
         data = np.insert(chars, np.concatenate([text_starts[:-1], cuts]), _CUT[0])
         return data.tobytes().split(_CUT)[1:], words_before
 
-    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """As the method it replaces, but plain words go to the tokenizer in groups, which is faster: the
-        tokenizer parts a group at the spaces again, and says which word each id is of."""
-        plain = np.fromiter((_PLAIN(word) is not None for word in words), bool, len(words))
-        grouped = list(compress(words, plain))
-        texts = [b"".join(grouped[start : start + GROUP]).decode() for start in range(0, len(grouped), GROUP)]
-        coded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        sizes = np.empty(len(words), np.int64)
-        sizes[plain] = np.concatenate([np.empty(0, np.int64), *(np.bincount(c.word_ids) for c in coded)])
-        other_ids, sizes[~plain] = super().encode_words(list(compress(words, ~plain)))
-        ids = np.empty(sizes.sum(), np.uint32)
-        of_plain = np.repeat(plain, sizes)
-        ids[of_plain] = np.fromiter(chain.from_iterable(c.ids for c in coded), np.uint32, np.count_nonzero(of_plain))
-        ids[~of_plain] = other_ids
-        return ids, sizes
-
 
 @lru_cache(maxsize=2)
 def encoder(path: str, kind: type[WordEncoder] = WordEncoder) -> WordEncoder:

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from coalflow.llm.encoding import encoder, slices
-from coalflow.llm.workers import ship_package
+from coalflow.llm.workers import give_back_memory, ship_package
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -132,5 +132,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
                     yield _to_batch(rows)
         if rows := list(packer.finish()):
             yield _to_batch(rows)
+        give_back_memory()
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(pack, PIECES_DDL)

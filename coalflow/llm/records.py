@@ -11,6 +11,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 from coalflow.llm.words import mix
+from coalflow.llm.workers import give_back_memory
 
 PACKED_DDL = "bucket int, data binary"
 FILTER_BITS = 25
@@ -45,6 +46,8 @@ def by_bucket(packed: DataFrame, kind: np.dtype, work: Callable[[np.ndarray, int
                 held.append(data.as_py())
         if held:
             yield from work(np.frombuffer(b"".join(held), kind), now)
+        held.clear()
+        give_back_memory()
 
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
 

@@ -7,7 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from coalflow.llm.encoding import slices
+from coalflow.llm.encoding import encoder, slices
+from coalflow.llm.workers import give_back_memory
+
+# Hashing needs some seventy bytes for each byte of text, so texts are taken in slices of about this size.
+SCAN_BYTES = 1_000_000
 
 SPACE, LETTER, DIGIT, MARK = 0, 1, 2, 3
 _BYTES = np.arange(256)
@@ -87,7 +91,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def scan_words(batches: Iterator[pa.RecordBatch], kinds: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """Words of the column ``text``, for runs of rows with a few megabytes of text."""
+    """Words of the column ``text``, for runs of rows with about a megabyte of text."""
+    encoder.cache_clear()  # a reused worker may hold the tables of an earlier encoding stage
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SCAN_BYTES):
             yield part, Words(*text_bytes(part["text"]), kinds)
+    give_back_memory()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 import zipfile
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 PACKAGE = Path(__file__).resolve().parent.parent
@@ -27,3 +29,12 @@ def ship_package(spark: SparkSession) -> None:
             out.write(source, source.relative_to(PACKAGE.parent))
     context.addPyFile(str(archive))
     _SHIPPED.add(context.applicationId)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system.  Spark reuses a worker from stage to stage, and its allocators would keep
+    the most that any stage needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
