@@ -796,4 +796,4 @@ def shift_summary(spark: SparkSession, root: str) -> DataFrame:
 def create_event_tables(spark: SparkSession, root: str) -> DataFrame:
     """Creates the three event tables in a database of their own, loads the landed rows the first time, and
     lists their columns."""
-    return lake_ops.create_event_tables(open_lake(spark, root), job_dir(spark, "event_tables", root))
+    return lake_ops.create_event_tables(open_lake(spark, root), PublishedTables(spark, job_dir(spark, "event_tables", root)))

@@ -222,7 +222,7 @@ def starved_barge_alerts(latest_stock: DataFrame, latest_barge: DataFrame, dim_s
     """
     low = latest_stock.where(F.col("level_percentage") < 30).select("stockpile_id", "timestamp", "level_percentage")
     waiting = latest_barge.where(F.col("status") == "waiting").select("barge_id", "jetty_id")
-    pairs = low.join(F.broadcast(feeding_jetties(dim_stockpile, dim_jetty)), on="stockpile_id", how="inner")
+    pairs = low.join(feeding_jetties(dim_stockpile, dim_jetty), on="stockpile_id", how="inner")
     fired = pairs.join(waiting, on="jetty_id", how="inner")
     msg = _text("Stockpile ", F.col("stockpile_id"), " at ", F.col("level_percentage"), "% while barge ",
                 F.col("barge_id"), " waits at ", F.col("jetty_id"))

@@ -158,7 +158,7 @@ def stockpile_runway(stockpile: DataFrame, barge: DataFrame, dim_stockpile: Data
     feeds = feeding_jetties(dim_stockpile, dim_jetty)
     piles_without = dim_stockpile.select("stockpile_id").join(feeds.select("stockpile_id").distinct(),
                                                               on="stockpile_id", how="left_anti")
-    all_jetties = piles_without.crossJoin(F.broadcast(dim_jetty.select("jetty_id")))
+    all_jetties = piles_without.crossJoin(dim_jetty.select("jetty_id"))
     pile_jetty = feeds.unionByName(all_jetties)
     draw = pile_jetty.join(rate_per_jetty, on="jetty_id", how="inner").groupBy("stockpile_id").agg(
         F.sum("_rate").alias("_draw")
@@ -530,7 +530,7 @@ def stock_at_barge_readings(barge: DataFrame, stockpile: DataFrame, dim_jetty: D
     """Each barge reading with the level of the stockpile feeding its jetty as it stood at that moment."""
     feeds = feeding_jetties(dim_stockpile, dim_jetty)
     probes = barge.select("barge_id", "timestamp", "jetty_id", "status").join(
-        F.broadcast(feeds), on="jetty_id", how="left")
+        small(feeds), on="jetty_id", how="left")
     found = as_of_lookup(probes, "stockpile_id", stockpile, "stockpile_id", ["level_percentage"])
     return found.select(
         "barge_id", "timestamp", "jetty_id", "status", "stockpile_id",

@@ -103,13 +103,10 @@ def tile_top_trucks(hauling: DataFrame, as_of: datetime | str, k: int = 10) -> D
     return top.select(F.col("rank_no").cast("int"), "truck_id", "tons")
 
 
-TEMPERATURE_BANDS = ("🔴 CRITICAL", "🟡 WARNING", "🟢 NORMAL")  # tile labels above 60 °C, above 50 °C, else
-
-
 def tile_temperature(stockpile: DataFrame, as_of: datetime | str) -> DataFrame:
     latest = latest_per_key(stockpile, "stockpile_id", as_of)
     t = F.col("temperature_celsius")
-    status = classify(t, [(t > 60, TEMPERATURE_BANDS[0]), (t > 50, TEMPERATURE_BANDS[1])], TEMPERATURE_BANDS[2])
+    status = classify(t, [(t > 60, "🔴 CRITICAL"), (t > 50, "🟡 WARNING")], "🟢 NORMAL")
     return latest.select("stockpile_id", "temperature_celsius", status.alias("temp_status"))
 
 

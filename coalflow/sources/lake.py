@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime, timedelta
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from coalflow.functions.clock import instant, ts_lit
 from coalflow.functions.columns import boundaries_crossed, date_key
 from coalflow.sources.tables import EVENT_TABLES, SCHEMAS, Lake
 
+if TYPE_CHECKING:
+    from coalflow.sources.published import PublishedTables
+
 MAX_RECORDS_PER_FILE = 2_000_000
 
 
@@ -36,7 +40,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None, f
 
 
 def retained(events: DataFrame, as_of: datetime | str, days: int = 90) -> DataFrame:
-    """Rows newer than ``as_of - days``; rows dated after ``as_of`` stay, since retention only drops old rows."""
+    """Rows newer than ``as_of - days``; rows dated after ``as_of`` stay, rows without a timestamp go."""
     cutoff = instant(as_of) - timedelta(days=days)
     return events.where(F.col("timestamp") > ts_lit(cutoff))
 
@@ -52,7 +56,7 @@ def apply_retention(tables: dict[str, DataFrame], out_root: str, as_of: datetime
     kept_parts, removed = [], []
     for name, df in tables.items():
         cutoff = instant(as_of) - timedelta(days=days)
-        old = F.coalesce(F.col("timestamp") <= ts_lit(cutoff), F.lit(False))
+        old = ~F.coalesce(F.col("timestamp") > ts_lit(cutoff), F.lit(False))
         marked = df.withColumn("_old", old)
         obs = Observation(f"retention_{name}")
         marked = marked.observe(obs, F.count(F.when(F.col("_old"), 1)).alias("removed"))
@@ -157,21 +161,24 @@ def curated_view(df: DataFrame, table: str) -> DataFrame:
     ])
 
 
-def create_event_tables(lake: Lake, folder: str) -> DataFrame:
-    """Create the event tables by name, with declared columns, over files in ``folder``, and list the columns.
+def create_event_tables(lake: Lake, store: PublishedTables) -> DataFrame:
+    """Create the event tables by name, with declared columns, over files in ``store``, and list the columns.
 
-    Rows are loaded only where a table has no files yet, so a second run changes nothing.  The tables lie in
-    the database named after ``folder``.  Columns: table_name, column_name, position, data_type, filled_rows.
+    Rows are loaded only where a table has no complete load yet, so a second run changes nothing, and one after a load
+    that broke off loads everything.  The tables lie in the database named after the store's folder.
+    Columns: table_name, column_name, position, data_type, filled_rows.
     """
     spark = lake.spark
-    database = re.sub(r"\W", "_", folder.rsplit("/", 1)[-1])
+    database = re.sub(r"\W", "_", store.folder.rsplit("/", 1)[-1])
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     listed = None
     for name in EVENT_TABLES:
         fields = SCHEMAS[name].fields
-        lake.table(name).select(SCHEMAS[name].names).write.mode("ignore").parquet(f"{folder}/{name}")
+        if name not in store.tables():
+            store.publish(replaced={name: store.write(lake.table(name).select(SCHEMAS[name].names))})
+        [[location]] = store.tables()[name].values()
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet LOCATION '{folder}/{name}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet LOCATION '{location}'")
         counts = spark.table(f"{database}.{name}").agg(*(F.count(f.name).alias(f.name) for f in fields))
         rows = counts.select(F.explode(F.array(*(
             F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(place).alias("position"),
