@@ -26,6 +26,8 @@ _ACCOUNTS = "|".join(f"(?:{countries})[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}"
 # digits behind the country code, so that a number behind the phone number isn't taken for a part of it.
 _END = r"(?![\w]|[.-][0-9])"
 _GROUPED_CARDS = r"[0-9]{4}(?:[ -][0-9]{4}){3,}"
+# No card number starts like a year.
+YEAR = "^(?:19|20)"
 _DIGIT = rf"(?:(?! {_GROUPED_CARDS})[ .()/-]{{0,2}}[0-9])"
 PHONE_DIGITS = {8: "45|47|65|852", 9: "27|31|33|34|41|48|61|351|380|420", 10: "1|7|44|52|57|90|91|92"}
 _PHONES = "|".join([
@@ -37,7 +39,8 @@ _PHONES = "|".join([
 ])
 # Forms that may hold personal data; each match is validated before it is replaced.
 FORMS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    # The possessive group is matched in a loop; a plain one recurses, which a domain of many parts would not survive.
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}+|[0-9A-F]{32,128}+)(?![0-9A-Za-z])",
     "bank account": rf"(?<![0-9A-Za-z])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNTS})(?![0-9A-Za-z])",
     "address": r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])",
@@ -134,7 +137,7 @@ def _grouped_cards(value: Column, key: str) -> Column:
         def tested(held: Column) -> Column:
             before = F.length(held) - F.length(group) - 15
             card = F.substr(held, before + 1)
-            valid = (before >= 0) & (luhn_sum(digits_of(card)) % 10 == 0)
+            valid = (before >= 0) & ~card.rlike(YEAR) & (luhn_sum(digits_of(card)) % 10 == 0)
             return F.when(valid, F.struct(
                 F.concat(state["text"], F.substr(held, F.lit(1), before), _card(card, key)).alias("text"),
                 F.lit("").alias("held"), (state["n"] + 1).alias("n"),
