@@ -31,6 +31,7 @@ from coalflow.streaming import dashboard as dashboard_stream
 from coalflow.streaming import fleet as fleet_stream
 from coalflow.streaming import ingest as ingest_stream
 from coalflow.streaming import mirror as mirror_stream
+from coalflow.streaming import starving as starving_stream
 from coalflow.streaming import state as state_stream
 from coalflow.streaming import trend as trend_stream
 
@@ -692,6 +693,16 @@ def stream_duration_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/alerts")
 
 
+def stream_starved_barges(spark: SparkSession, root: str) -> DataFrame:
+    """Takes the readings that are new since the last run into the stored spells, and returns all spells."""
+    out = job_dir(spark, "starved_barges", root)
+    lake, store = open_lake(spark, root), PublishedTables(spark, f"{out}/tables")
+    starving_stream.start_starved_spells(lake.stream("stockpile_events"), lake.stream("barge_loading_events"),
+                                         lake.dim_stockpile, lake.dim_jetty, store, f"{out}/checkpoint",
+                                         trigger=DRAIN).awaitTermination()
+    return starving_stream.starved_spells(store)
+
+
 def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return dashboard_stream.refresh_dashboard(open_lake(spark, root), REPLAY_AS_OF)
 

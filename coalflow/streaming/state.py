@@ -29,7 +29,7 @@ _KINDS = (
 )
 
 
-def _readings(df: DataFrame, kind: str) -> DataFrame:
+def entity_readings(df: DataFrame, kind: str) -> DataFrame:
     """Readings of one entity type in the shared layout used for the state aggregate."""
     ordered = {k: [f.name for f in schema.fields if f.name not in (key, "timestamp")] for k, key, schema, _, _ in _KINDS}
     cols = []
@@ -47,7 +47,7 @@ def _readings(df: DataFrame, kind: str) -> DataFrame:
 
 
 def _all_readings(hauling: DataFrame, stockpile: DataFrame, barge: DataFrame) -> DataFrame:
-    return _readings(hauling, "truck").unionByName(_readings(stockpile, "stockpile")).unionByName(_readings(barge, "barge"))
+    return entity_readings(hauling, "truck").unionByName(entity_readings(stockpile, "stockpile")).unionByName(entity_readings(barge, "barge"))
 
 
 def _flat(state: DataFrame) -> DataFrame:
