@@ -5,9 +5,9 @@ arrives, and matches are appended to an alerts table by the exactly-once file si
 
 Duration rules (a truck idle for over 30 minutes, a level sensor stuck for over 6 hours, a barge waiting
 for over 4 hours) need each entity's readings in time order, which a stream does not deliver.  A stateful
-function per entity buffers readings until the watermark has passed them, sorts them, and extends the
-entity's current run; it fires once per run, when a later reading, the next run's start, or the watermark
-(through an event-time timeout) shows the run has lasted longer than the limit.  The buffer holds only the
+processor per entity keeps readings by the hour until the watermark has passed them, and extends the entity's
+current run hour by hour; it fires once per run, when a later reading, the next run's start, or the watermark
+(through a timer) shows the run has lasted longer than the limit.  The buffer holds only the
 readings within the watermark delay, so state stays small however long the history.
 """
 
@@ -22,9 +22,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from coalflow.functions.clock import ts_lit
+from coalflow.functions.columns import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from coalflow.plans.alerts import evaluate_rules, stockpile_rules
 
 STREAM_WATERMARK = "10 minutes"
@@ -56,8 +57,11 @@ DURATION_RULES = {
 
 OUTPUT_SCHEMA = ("rule string, entity_type string, entity_id string, run_start timestamp, detected_at timestamp, "
                  "minutes double")
-STATE_SCHEMA = ("run_value string, run_has_value boolean, run_start long, fired boolean, started boolean, "
-                "pending_ts array<long>, pending_tie array<string>, pending_value array<string>")
+RUN_SCHEMA = "value string, start long, fired boolean"
+WAITING_SCHEMA = "ts array<long>, tie array<string>, value array<string>"
+HOUR = MICROS_PER_HOUR
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def duration_readings(hauling: DataFrame, stockpile: DataFrame, barge: DataFrame) -> DataFrame:
@@ -72,69 +76,99 @@ def duration_readings(hauling: DataFrame, stockpile: DataFrame, barge: DataFrame
             .unionByName(one(barge, "barge", "barge_id", "status")))
 
 
-def _counts(rule_value, value) -> bool:
-    if rule_value is None:
-        return value is not None
-    return value == rule_value
-
-
-def _follow_runs(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    entity_type, entity_id = key
-    rule, rule_value, limit = DURATION_RULES[entity_type]
-    if state.exists:
-        run_value, run_has_value, run_start, fired, started, p_ts, p_tie, p_val = state.get
-        pending = list(zip(p_ts or [], p_tie or [], p_val or []))
-    else:
-        run_value, run_has_value, run_start, fired, started, pending = None, False, 0, False, False, []
-    for pdf in batches:
-        micros = pdf["timestamp"].astype("datetime64[us]").astype("int64")
-        values = [None if pd.isna(v) else v for v in pdf["value"].tolist()]
-        pending.extend(zip(micros.tolist(), pdf["tie"].fillna("").tolist(), values))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    ready = sorted((p for p in pending if p[0] <= watermark_us), key=lambda p: (p[0], p[1]))
-    pending = [p for p in pending if p[0] > watermark_us]
-    out = []
-
-    def counts() -> bool:
-        return started and _counts(rule_value, run_value if run_has_value else None)
-
-    for ts, _tie, value in ready:
-        same = started and ((value is None and not run_has_value) or (run_has_value and value == run_value))
-        if started and not fired and counts() and ts - run_start > limit:
-            out.append((ts, run_start))
+class RunFollower(StatefulProcessor):
+    """Follows one entity's current run.
+
+    Readings wait in a map by the hour they were taken in, until the watermark has passed them.  Hours are then
+    taken one at a time, so a long history that arrives at once is never held in one piece.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.run = handle.getValueState("run", RUN_SCHEMA)
+        self.waiting = handle.getMapState("waiting", "hour long", WAITING_SCHEMA)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        for pdf in rows:
+            micros = pdf["timestamp"].astype("datetime64[us]").astype("int64")
+            fresh = pd.DataFrame({"ts": micros, "tie": pdf["tie"].fillna(""), "value": pdf["value"].astype(object)})
+            for hour, part in fresh.groupby(micros // HOUR):
+                held = self.waiting.getValue((int(hour),)) or ([], [], [])
+                values = [None if pd.isna(value) else value for value in part["value"]]
+                self.waiting.updateValue((int(hour),), (
+                    list(held[0]) + part["ts"].tolist(), list(held[1]) + part["tie"].tolist(), list(held[2]) + values))
+        yield self.follow(key, timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield self.follow(key, timerValues.getCurrentWatermarkInMs())
+
+    def follow(self, key: tuple, watermark_ms: int) -> pd.DataFrame:
+        """Extend the run by the readings that the watermark has passed, and give the alerts that this fires."""
+        rule, followed, limit = DURATION_RULES[key[0]]
+        started = self.run.exists()
+        value, start, fired = self.run.get() if started else (None, 0, False)
+        watermark, out = watermark_ms * 1000, []
+
+        def lasts_too_long(until: int) -> bool:
+            counts = value is not None if followed is None else value == followed
+            return started and not fired and counts and until - start > limit
+
+        hours = sorted(hour for hour, in self.waiting.keys())
+        for hour in [hour for hour in hours if hour * HOUR <= watermark]:
+            rows = list(zip(*self.waiting.getValue((hour,))))
+            for ts, _, reading in sorted((row for row in rows if row[0] <= watermark), key=lambda row: row[:2]):
+                if lasts_too_long(ts):
+                    out.append((start, ts))
+                    fired = True
+                if not started or reading != value:
+                    value, start, fired, started = reading, ts, False, True
+            later = [row for row in rows if row[0] > watermark]
+            if later:
+                self.waiting.updateValue((hour,), tuple(map(list, zip(*later))))
+            else:
+                self.waiting.removeKey((hour,))
+                hours.remove(hour)
+        if lasts_too_long(watermark):
+            out.append((start, watermark))
             fired = True
-        if not same:
-            run_value, run_has_value, run_start, fired, started = value, value is not None, ts, False, True
-    if counts() and not fired and watermark_us - run_start > limit:
-        out.append((watermark_us, run_start))
-        fired = True
-    state.update((run_value, run_has_value, run_start, fired, started,
-                  [p[0] for p in pending], [p[1] for p in pending], [p[2] for p in pending]))
-    # Wake up when the watermark passes the earliest buffered reading or the open run's limit.
-    wake = [min(p[0] for p in pending) // 1000 + 1] if pending else []
-    if counts() and not fired:
-        wake.append((run_start + limit) // 1000 + 1)
-    if wake:
-        state.setTimeoutTimestamp(min(wake))
-    rows = [(rule, entity_type, entity_id, pd.Timestamp(start_us, unit="us", tz="UTC"),
-             pd.Timestamp(at_us, unit="us", tz="UTC"), (at_us - start_us) / 60_000_000) for at_us, start_us in out]
-    yield pd.DataFrame(rows, columns=["rule", "entity_type", "entity_id", "run_start", "detected_at", "minutes"])
+        if started:
+            self.run.update((value, start, fired))
+        # Wake up when the watermark passes the earliest waiting reading or the open run's limit.
+        wake = [min(self.waiting.getValue((hours[0],))[0]) // 1000 + 1] if hours else []
+        if lasts_too_long(start + limit + 1):
+            wake.append((start + limit) // 1000 + 1)
+        for timer in list(self.handle.listTimers()):
+            self.handle.deleteTimer(timer)
+        if wake:
+            self.handle.registerTimer(min(wake))
+        return pd.DataFrame({
+            "rule": pd.Series([rule] * len(out), dtype=object), "entity_type": pd.Series([key[0]] * len(out), dtype=object),
+            "entity_id": pd.Series([key[1]] * len(out), dtype=object),
+            "run_start": pd.to_datetime([row[0] for row in out], unit="us", utc=True),
+            "detected_at": pd.to_datetime([row[1] for row in out], unit="us", utc=True),
+            "minutes": pd.Series([(row[1] - row[0]) / MICROS_PER_MINUTE for row in out], dtype=float)})
 
 
 def duration_alerts(readings: DataFrame, watermark: str = STREAM_WATERMARK) -> DataFrame:
     """Live duration alerts over a stream of :func:`duration_readings`; one alert per qualifying run.
 
     The state function runs in Python workers; this module is shipped with it by value, so the workers do
-    not need the package installed.
+    not need the package installed.  Its state needs the RocksDB store, which :func:`start_duration_alerts` chooses.
     """
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return (readings.withWatermark("timestamp", watermark).groupBy("entity_type", "entity_id")
-            .applyInPandasWithState(_follow_runs, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+            .transformWithStateInPandas(RunFollower(), OUTPUT_SCHEMA, "append", "eventTime"))
 
 
 def start_duration_alerts(readings: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
                           watermark: str = STREAM_WATERMARK) -> StreamingQuery:
-    return (duration_alerts(readings, watermark).writeStream.format("parquet").option("path", table_path)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+    # A query keeps the settings it was started with; other queries of the session keep theirs.
+    conf = readings.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return (duration_alerts(readings, watermark).writeStream.format("parquet").option("path", table_path)
+                .option("checkpointLocation", checkpoint).outputMode("append")
+                .trigger(**(trigger or {"processingTime": "30 seconds"})).start())
+    finally:
+        conf.set(STATE_STORE, before)

@@ -215,3 +215,22 @@ def test_duration_alerts_fire_once_per_run(spark, work):
     alert_stream.start_duration_alerts(readings, f"{work}/alerts", f"{work}/ck", DRAIN).awaitTermination()
     got = spark.read.parquet(f"{work}/alerts").collect()
     assert [(r.rule, r.entity_id, r.run_start) for r in got] == [("IDLE_TRUCK", "T1", t0)]
+
+
+def test_duration_alerts_follow_a_run_across_a_restart(spark, work):
+    # Made-up readings: T1 idles from 00:00 until 03:00 the next day; the first rows to land are only 20 minutes of it.
+    t0 = datetime(2025, 6, 1)
+    src = Lake(spark, f"{work}/src", suffix="")
+    _land(spark.createDataFrame([], STOCKPILE), src.path("stockpile_events"))
+    _land(spark.createDataFrame([], BARGE), src.path("barge_loading_events"))
+
+    def take(minutes):
+        rows = [("T1", t0 + timedelta(minutes=m), None, None, 0.0, 0.0, "idle" if m < 1620 else "loaded", "R", "idle") for m in minutes]
+        _land(spark.createDataFrame(rows, HAULING), src.path("hauling_events"))
+        readings = alert_stream.duration_readings(*[src.stream(table) for table in EVENT_TABLES])
+        alert_stream.start_duration_alerts(readings, f"{work}/alerts", f"{work}/ck", DRAIN).awaitTermination()
+        return [(r.entity_id, r.run_start) for r in spark.read.parquet(f"{work}/alerts").collect()]
+
+    assert take(range(0, 21, 5)) == []
+    assert take(range(1700, 21, -5)) == [("T1", t0)]
+    assert take(range(1705, 1800, 5)) == [("T1", t0)]
