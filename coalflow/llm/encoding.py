@@ -32,7 +32,7 @@ _IS_ALNUM = np.array([chr(code).isalnum() and code < 128 for code in range(256)]
 _IS_MARK = (_CODES > 32) & (_CODES < 127) & ~_IS_ALNUM & ~np.isin(_CODES, list(b"'|"))
 
 
-class _Words(dict):
+class Words(dict):
     """Word to table row; an unknown word gets the next row and waits in ``pending`` to be encoded."""
 
     def __init__(self) -> None:
@@ -60,7 +60,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words = _Words()
+        self.words = Words()
         self.ids = np.empty(0, np.uint32)
         self.starts = np.empty(0, np.int64)
         self.counts = np.empty(0, np.int64)
@@ -71,7 +71,7 @@ class WordEncoder:
         kept = self.uses > 1
         if np.count_nonzero(kept) > TABLE_WORDS // 2:
             kept[:] = False
-        words, self.words = compress(self.words, kept.tolist()), _Words()
+        words, self.words = compress(self.words, kept.tolist()), Words()
         self.words.update(zip(words, range(len(kept))))
         self.ids = self.ids[np.repeat(kept, self.counts)]
         self.counts = self.counts[kept]

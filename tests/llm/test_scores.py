@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -161,3 +162,21 @@ def test_nearest_vectors_equal_brute_force(spark):
         score[query] = -2
         want |= {(query, rank, int(i)) for rank, i in enumerate(np.lexsort((np.arange(400), -score.round(12)))[:5], 1)}
     assert len(want & {(r.query_id, r.rank, r.vec_id) for r in got}) >= 0.9 * len(want) and len(got) == len(want)
+
+
+def test_words_merged_together_equal_words_merged_alone():
+    model = PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    draw = random.Random(3)
+    words = ["▁international", "understanding", "▁▁", "漢字", "▁ünïcode", "\n", "...", "\U0001f600"]
+    cuts = [(draw.choice(words) if draw.random() < 0.3 else "".join(draw.choices("▁etaoinshrdluü1漢", k=draw.randint(1, 32))),
+             tuple(sorted(draw.sample(range(12), draw.choice([0, 0, 1, 2, 4]))))) for _ in range(5000)]
+    ids, sizes, candidates = model.merge_all(cuts)
+    got = zip(np.split(ids, np.cumsum(sizes)[:-1]), candidates)
+    assert [(part.tolist(), count) for part, count in got] == [model.merge(*cut) for cut in cuts]
+
+
+def test_a_very_long_word_is_cut_in_one_pass():
+    model = PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = "understanding" * 20_000
+    once, again, other = (model.encode(text, key, 0.2) for key in (1, 1, 2))
+    assert model.decode(once) == text == model.decode(other) and np.array_equal(once, again) and not np.array_equal(once, other)
