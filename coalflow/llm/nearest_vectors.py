@@ -31,6 +31,14 @@ def rotation(width: int) -> np.ndarray:
     return matrix * np.sign(np.diag(triangle))
 
 
+def even(vectors: np.ndarray) -> np.ndarray:
+    """Scale each vector by a power of two so that its largest component is near 1.
+
+    This changes no cosine, and lengths neither overflow nor vanish however large or small the components are.
+    """
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
+
+
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sign bits of the rotated unit vectors, and each one's inner product with its own signs."""
     turned = vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ rotation(vectors.shape[1])
@@ -52,7 +60,7 @@ def blocks(vectors: DataFrame, rows: int) -> DataFrame:
 
     def packed(block: list[tuple[int, list[float]]]) -> pa.RecordBatch:
         names, values = zip(*block)
-        values = np.array(values, np.float64)
+        values = even(np.array(values, np.float64))
         codes, corrections = encode(values)
         row = (values.shape[1], np.array(names, np.int64).tobytes(), values.tobytes(), codes.tobytes(), corrections.tobytes())
         return pa.RecordBatch.from_arrays(

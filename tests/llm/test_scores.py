@@ -180,3 +180,12 @@ def test_a_very_long_word_is_cut_in_one_pass():
     text = "understanding" * 20_000
     once, again, other = (model.encode(text, key, 0.2) for key in (1, 1, 2))
     assert model.decode(once) == text == model.decode(other) and np.array_equal(once, again) and not np.array_equal(once, other)
+
+
+def test_huge_and_tiny_vectors_are_compared_by_direction(spark):
+    draw = np.random.default_rng(5)
+    plain = draw.normal(size=(60, 8))
+    scales = np.array([1e300, 1.0, 1e-300, 1e160, 1e-170])[np.arange(60) % 5, None]
+    tables = [spark.createDataFrame(list(enumerate(v.tolist())), "vec_id long, embedding array<double>") for v in (plain, plain * scales)]
+    want, got = ({(r.query_id, r.rank): (r.vec_id, round(r.score, 9)) for r in nearest(t, every=10).collect()} for t in tables)
+    assert got == want and len(got) == 30
