@@ -130,7 +130,9 @@ def nearest(vectors: DataFrame, every: int = 50, count: int = 5) -> DataFrame:
                     held["codes"].reshape(len(held["ids"]), -1), held["corrections"], count)
                 yield pa.RecordBatch.from_arrays([pa.array(part) for part in found], names=["query_id", "vec_id", "score"])
 
-    pairs = blocks(usable, BLOCK).withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)).cast("int")).join(asked, "share")
+    # A merge join: a broadcast would gather the query blocks of all shares on the driver.
+    dealt = blocks(usable, BLOCK).withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)).cast("int"))
+    pairs = dealt.join(asked.hint("merge"), "share")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         pairs.mapInArrow(search, FOUND_DDL).withColumn("rank", F.row_number().over(best))

@@ -189,3 +189,9 @@ def test_huge_and_tiny_vectors_are_compared_by_direction(spark):
     tables = [spark.createDataFrame(list(enumerate(v.tolist())), "vec_id long, embedding array<double>") for v in (plain, plain * scales)]
     want, got = ({(r.query_id, r.rank): (r.vec_id, round(r.score, 9)) for r in nearest(t, every=10).collect()} for t in tables)
     assert got == want and len(got) == 30
+
+
+def test_nearest_vectors_send_no_query_copies_to_the_driver(spark):
+    found = nearest(spark.createDataFrame([(i, [1.0, float(i)]) for i in range(100)], "vec_id long, embedding array<double>"))
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
