@@ -6,8 +6,12 @@ files, restarts the stream from the same checkpoint and drains again.
 
 from __future__ import annotations
 
+import pickle
+import random
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,3 +238,65 @@ def test_duration_alerts_follow_a_run_across_a_restart(spark, work):
     assert take(range(0, 21, 5)) == []
     assert take(range(1700, 21, -5)) == [("T1", t0)]
     assert take(range(1705, 1800, 5)) == [("T1", t0)]
+
+
+class HeldState:
+    """State of one entity in memory; ``stored`` counts the bytes written to it."""
+
+    def __init__(self):
+        self.value, self.held, self.stored = None, {}, 0
+
+    def getValueState(self, *_):
+        return HeldState()
+
+    def getMapState(self, *_):
+        return self
+
+    def exists(self):
+        return self.value is not None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def keys(self):
+        return iter(list(self.held))
+
+    def getValue(self, key):
+        return self.held.get(key)
+
+    def updateValue(self, key, value):
+        self.held[key] = value
+        self.stored += len(pickle.dumps(value))
+
+    def removeKey(self, key):
+        del self.held[key]
+
+    def listTimers(self):
+        return []
+
+    def registerTimer(self, _):
+        pass
+
+
+def test_duration_alerts_store_an_unsorted_history_once(monkeypatch):
+    # Made-up readings of a stockpile, shuffled: its level stays for 50 readings, over 8 hours, then for 20, over 3.
+    monkeypatch.setattr(alert_stream, "ROWS_AT_ONCE", 200, raising=False)
+    stored = []
+    for repeats in (10, 40):  # the same time with more readings
+        times = [(n, datetime(2025, 6, 1) + timedelta(minutes=10 * n)) for n in range(700) for _ in range(repeats)]
+        random.Random(5).shuffle(times)
+        rows = pd.DataFrame({"timestamp": [time for _, time in times], "tie": "{}", "value": [str(n // 70 * 2 + (n % 70 >= 50)) for n, _ in times]})
+        state_held, follower = HeldState(), alert_stream.RunFollower()
+        follower.init(state_held)
+        clock = SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)
+        first = list(follower.handleInputRows(("stockpile", "SP-1"), (rows[i:i + 100] for i in range(0, len(rows), 100)), clock))
+        stored.append(state_held.stored)
+        late = SimpleNamespace(getCurrentWatermarkInMs=lambda: 1_748_736_000_000 + 600_000 * 700)  # 700 readings after 2025-06-01
+        got = pd.concat([*first, *follower.handleExpiredTimer(("stockpile", "SP-1"), late, None)])
+        want = [datetime(2025, 6, 1) + timedelta(minutes=700 * run) for run in range(10)]
+        assert [time.to_pydatetime().replace(tzinfo=None) for time in got["run_start"]] == want
+        assert (got["minutes"] == 370).all() and not state_held.held
+    assert stored[1] < 5 * stored[0]
