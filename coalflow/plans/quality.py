@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from coalflow.functions.columns import MICROS_PER_HOUR, in_exact
 from coalflow.operators.joins import small
+from coalflow.operators.parallel import by_whole_row
 
 # Haul-cycle phases in physical order, and the status each phase implies.
 PHASES = ("loading", "hauling", "queuing", "unloading", "unloaded", "returning", "idle")
@@ -63,8 +64,8 @@ def _count_failures(table: str, df: DataFrame, checks: dict[str, Column]) -> Dat
 
 
 def _repeated_rows(table: str, df: DataFrame) -> DataFrame:
-    """Rows minus distinct rows: a whole-row group count, pre-aggregated before the shuffle."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows minus distinct rows, by a count of each whole row."""
+    groups = by_whole_row(df, df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("failing_rows")).select(
         F.lit(table).alias("table_name"), F.lit("repeated_rows").alias("check_name"), "failing_rows")
 
