@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from coalflow.plans.quality import _repeated_rows
+from coalflow.sources.lake import mirror_lag
 from coalflow.sources.tables import HAULING
 
 NOON = datetime(2025, 6, 1, 12)
@@ -28,3 +29,10 @@ def test_repeated_rows(hauling):
     found = _repeated_rows("hauling_events", hauling)
     assert "Aggregate" not in first_step(found)
     assert [r.failing_rows for r in found.collect()] == [2]
+
+
+def test_mirror_lag(hauling):
+    found = mirror_lag(hauling, hauling.where("latitude = 5").unionByName(hauling.limit(1)), NOON)
+    assert "Aggregate" not in first_step(found)
+    assert [tuple(r) for r in found.collect()] == [(5, 2, 3, 40.0, 0)]
+    assert [tuple(r) for r in mirror_lag(hauling.limit(0), hauling.limit(0), NOON).collect()] == [(0, 0, 0, 100.0, None)]
