@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coalflow.operators.joins import small
 from coalflow.sources.published import PublishedTables
 from coalflow.sources.tables import BARGE, HAULING, STOCKPILE
 
@@ -63,8 +64,14 @@ def current_state(hauling: DataFrame, stockpile: DataFrame, barge: DataFrame) ->
 
 
 def upsert_state(store: PublishedTables, readings: DataFrame, buckets: int = BUCKETS) -> None:
-    """Merge a batch of readings into the stored state."""
-    newest = readings.groupBy("entity_type", "entity_id").agg(F.max("_r").alias("_r"))
+    """Merge a batch of readings into the stored state.
+
+    The newest time of each entity comes first, since the maximum of whole readings would sort all of them; only
+    readings of that time are compared in full.
+    """
+    times = readings.groupBy(F.col("entity_type").alias("_type"), F.col("entity_id").alias("_id")).agg(F.max("_r.timestamp").alias("_time")).persist()
+    held_now = (F.col("entity_type") == F.col("_type")) & F.col("entity_id").eqNullSafe(F.col("_id")) & F.col("_r.timestamp").eqNullSafe(F.col("_time"))
+    newest = readings.join(small(times), held_now, "left_semi").groupBy("entity_type", "entity_id").agg(F.max("_r").alias("_r"))
     bucket = F.pmod(F.xxhash64("entity_type", "entity_id"), F.lit(buckets)).cast("int")
     newest = newest.withColumn("bucket", bucket).persist()
     try:
@@ -80,6 +87,7 @@ def upsert_state(store: PublishedTables, readings: DataFrame, buckets: int = BUC
             store.publish(replaced={STATE: store.write(merged.where(F.col("bucket").isin(keys)).select(newest.columns), "bucket")})
     finally:
         newest.unpersist()
+        times.unpersist()
 
 
 def stored_state(store: PublishedTables) -> DataFrame:

@@ -300,3 +300,15 @@ def test_duration_alerts_store_an_unsorted_history_once(monkeypatch):
         assert [time.to_pydatetime().replace(tzinfo=None) for time in got["run_start"]] == want
         assert (got["minutes"] == 370).all() and not state_held.held
     assert stored[1] < 5 * stored[0]
+
+
+def test_state_compares_only_the_newest_readings_in_full(spark, work, monkeypatch):
+    # Made-up readings of one truck: the newest time comes twice, and the greater speed counts.
+    t0, seen = datetime(2025, 6, 1), []
+    monkeypatch.setattr(state, "small", lambda df: seen.append(df) or df)
+    rows = [("T1", t0 + timedelta(hours=hour), None, None, speed, speed, "idle", "R", "idle") for hour, speed in ((0, 9.0), (1, 2.0), (1, 3.0))]
+    readings = state._all_readings(*[spark.createDataFrame(part, schema) for part, schema in ((rows, HAULING), ([], STOCKPILE), ([], BARGE))])
+    store = PublishedTables(spark, f"{work}/state")
+    state.upsert_state(store, readings)
+    assert [(r.entity_id, r.value) for r in state.stored_state(store).collect()] == [("T1", 3.0)]
+    assert "SortAggregate" not in seen[0]._jdf.queryExecution().executedPlan().toString()
