@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,11 +94,12 @@ class PublishedTables:
         if not small:
             return
         target = f"{self.folder}/data/{uuid.uuid4().hex}"
-        # Rows are dealt by what they hold, so a repeated task deals them alike.
-        pieces = F.create_map(*[F.lit(value) for pair in counts.items() for value in pair])[F.col("_part")]
+        # Every new file has a task of its own.  Rows are dealt by what they hold, so a repeated task deals them alike.
+        firsts = dict(zip(counts, accumulate(counts.values(), initial=0)))
+        first, pieces = (F.create_map(*[F.lit(value) for pair in held.items() for value in pair])[F.col("_part")] for held in (firsts, counts))
         rows = self.read(small, schema).withColumn("_part", F.col(part).cast("string"))
-        dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(*rows.columns), pieces))
-        dealt.repartition(sum(counts.values()), "_part", "_piece").drop("_piece").write.partitionBy("_part").parquet(target)
+        dealt = rows.withColumn("_file", (first + F.pmod(F.xxhash64(*rows.columns), pieces)).cast("int"))
+        dealt.repartitionById(sum(counts.values()), "_file").drop("_file").write.partitionBy("_part").parquet(target)
         merged = self._written(target)
         for name, places in merged.items():
             places += [place for place in files[name] if place not in small[name]]

@@ -312,3 +312,14 @@ def test_state_compares_only_the_newest_readings_in_full(spark, work, monkeypatc
     state.upsert_state(store, readings)
     assert [(r.entity_id, r.value) for r in state.stored_state(store).collect()] == [("T1", 3.0)]
     assert "SortAggregate" not in seen[0]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_merged_file_has_its_own_task(spark, work):
+    store = PublishedTables(spark, f"{work}/days")
+    rows = spark.range(3000).selectExpr("cast(id % 30 as int) day", "id")
+    for _ in range(2):
+        store.publish(added={"t": store.write(rows, "day")})
+    store.merge_small_files("t", "day int, id long", "day")
+    # The number in a file's name is that of the task's partition.
+    tasks = [place.rsplit("/", 1)[1].split("-")[1] for held in store.files(store.tables()["t"]).values() for place in held]
+    assert len(tasks) == len(set(tasks)) == 30
